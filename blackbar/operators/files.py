@@ -28,11 +28,12 @@ def files_with_keys(files: DataFrame, with_magic: bool = True) -> DataFrame:
 
 
 def page_counts(pages: DataFrame) -> DataFrame:
-    """doc_key, n_pages (current pages) and first_ocr_at, combined map-side."""
-    return pages.groupBy("doc_key").agg(
-        F.count(F.lit(1)).cast("int").alias("n_pages"),
-        F.min("ocr_at").alias("first_ocr_at"),
-    )
+    """doc_key, n_pages (current pages) and, when pages carry ocr_at, first_ocr_at;
+    combined map-side."""
+    aggs = [F.count(F.lit(1)).cast("int").alias("n_pages")]
+    if "ocr_at" in pages.columns:
+        aggs.append(F.min("ocr_at").alias("first_ocr_at"))
+    return pages.groupBy("doc_key").agg(*aggs)
 
 
 def pdf_validity(files: DataFrame, counts: DataFrame) -> DataFrame:

@@ -91,8 +91,12 @@ def ordered_collect(
             )
         ).alias("__items")
     )
+
+    def field(name: str):
+        return lambda x: x[name]
+
     return whole.select(
         group_col,
-        *[F.transform("__items", lambda x, c=c: x[c]).alias(c) for c in value_cols],
+        *[F.transform("__items", field(c)).alias(c) for c in value_cols],
         F.size("__items").cast("int").alias("n"),
     )

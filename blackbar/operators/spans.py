@@ -88,3 +88,11 @@ def distinct_words(touched_col: str, coverage: str) -> Column:
     else:
         raise ValueError(f"coverage must be 'begin_word' or 'overlap', not {coverage!r}")
     return F.array_sort(F.array_distinct(picked), lambda a, b: a["pos"] - b["pos"])
+
+
+def with_each(arr: Column, value: Column) -> Column:
+    """Pair every element of `arr` with the row-level `value`: array<struct<x, v>>.
+
+    Lambdas then read `value` as an argument instead of an outer column, so the
+    optimizer cannot fold an expensive producer of `value` into the lambda body."""
+    return F.zip_with(arr, F.array_repeat(value, F.size(arr)), lambda x, v: F.struct(x.alias("x"), v.alias("v")))

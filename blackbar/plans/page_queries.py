@@ -21,7 +21,7 @@ from blackbar.operators.pages import (
     exploded_word_spans,
 )
 from blackbar.operators.sequence import with_page_sequence
-from blackbar.operators.spans import distinct_words, with_touched
+from blackbar.operators.spans import distinct_words, with_each, with_touched
 from blackbar.plans import common
 from blackbar.sources import read_table
 
@@ -220,18 +220,16 @@ def mask_text(spark: SparkSession, base: str, detector: str = "prefixed") -> Dat
     """Page texts with every word covered by an SSN match masked (length kept)."""
     df = _touched(spark, base, detector)
     df = df.withColumn("covered", F.transform(distinct_words("t", "overlap"), lambda w: w["pos"]))
-    covered = F.col("covered")
     masked_words = F.transform(
-        F.col("words"),
-        lambda w, i: F.when(
-            F.array_contains(covered, i), F.repeat(F.lit(MASK_CHAR), F.coalesce(F.length(w["text"]), F.lit(0)))
-        ).otherwise(F.coalesce(w["text"], F.lit(""))),
+        with_each(F.col("words"), F.col("covered")),
+        lambda p, i: F.when(
+            F.array_contains(p["v"], i), F.repeat(F.lit(MASK_CHAR), F.coalesce(F.length(p["x"]["text"]), F.lit(0)))
+        ).otherwise(F.coalesce(p["x"]["text"], F.lit(""))),
     )
-    # `covered` is read twice, so it is computed once rather than inside the lambda
     return df.select(
         *PAGE_KEY,
-        F.when(F.size(covered) > 0, F.array_join(masked_words, " ")).otherwise(F.col("text")).alias("masked"),
-        F.size(covered).cast("int").alias("n_masked"),
+        F.when(F.size("covered") > 0, F.array_join(masked_words, " ")).otherwise(F.col("text")).alias("masked"),
+        F.size("covered").cast("int").alias("n_masked"),
     )
 
 
