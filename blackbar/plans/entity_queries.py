@@ -82,3 +82,45 @@ def entity_orphans(spark: SparkSession, base: str) -> DataFrame:
         *PAGE_KEY, F.col("ent_no").cast("int").alias("ent_no"), F.lit("out_of_range").alias("issue")
     )
     return no_page.unionByName(out)
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+CURRENT_ENTITIES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_key, page_no ORDER BY detected_at DESC) AS rn
+    FROM pii_entities WHERE lang = 'en'
+  ) WHERE rn = 1
+), ents AS (
+  SELECT doc_key, page_no, CAST(i - 1 AS INTEGER) AS ent_no, Entities[i].BeginOffset AS "begin",
+         Entities[i].EndOffset AS "end", Entities[i].Score AS score, Entities[i].Type AS type
+  FROM (SELECT doc_key, page_no, Entities, unnest(range(1, coalesce(len(Entities), 0) + 1)) AS i FROM cur)
+)"""
+
+ENTITY_SCAN_SQL = CURRENT_ENTITIES_SQL + """
+SELECT doc_key, page_no, ent_no, "begin", "end", score, type FROM ents
+"""
+
+ENTITY_FILTER_SQL = CURRENT_ENTITIES_SQL + """
+SELECT doc_key, page_no, ent_no, "begin", "end", score FROM ents
+WHERE score > CAST(0.9 AS DOUBLE) AND type = 'SSN'
+"""
+
+ENTITY_TYPE_PROFILE_SQL = CURRENT_ENTITIES_SQL + """
+SELECT type, count(*) AS n_entities, count(DISTINCT (doc_key, page_no)) AS n_pages,
+       min(score) AS min_score, max(score) AS max_score, avg(score) AS avg_score,
+       count(*) FILTER (WHERE score = CAST(0.9 AS DOUBLE)) AS n_at_09
+FROM ents GROUP BY type
+"""
+
+THRESHOLD_SWEEP_SQL = CURRENT_ENTITIES_SQL + """, t AS (
+  SELECT round(0.5 + 0.05 * i, 2)::DOUBLE AS threshold FROM range(0, 10) r(i)
+)
+SELECT t.threshold,
+       count(e.doc_key) AS n_entities,
+       count(DISTINCT (e.doc_key, e.page_no)) FILTER (WHERE e.doc_key IS NOT NULL) AS n_pages,
+       count(DISTINCT e.doc_key) AS n_docs
+FROM t LEFT JOIN ents e ON e.type = 'SSN' AND e.score > t.threshold
+GROUP BY t.threshold
+"""

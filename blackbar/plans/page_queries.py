@@ -248,3 +248,106 @@ def unredacted_entities(spark: SparkSession, base: str) -> DataFrame:
         "n_words",
         F.length(F.regexp_replace(rest, r"\P{Nd}", "")).cast("int").alias("exposed_digits"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests to
+# state what the queries above return.
+
+CURRENT_PAGES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_key, page_no ORDER BY ocr_at DESC) AS rn FROM ocr_pages
+  ) WHERE rn = 1
+), pw AS (
+  SELECT doc_key, page_no, width, height, ocr_at, Blocks,
+         list_filter(coalesce(Blocks, []), lambda b: b.BlockType = 'WORD') AS ws
+  FROM cur
+)"""
+
+LATEST_OCR_PAGES_SQL = """
+SELECT doc_key, page_no, max(ocr_at) FILTER (WHERE rn = 1) AS ocr_at, CAST(count(*) AS INTEGER) AS n_rows,
+       bool_or(Blocks IS NULL AND rn = 1) AS blocks_null,
+       CAST(max(coalesce(len(Blocks), 0)) FILTER (WHERE rn = 1) AS INTEGER) AS n_blocks
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_key, page_no ORDER BY ocr_at DESC) AS rn FROM ocr_pages)
+GROUP BY doc_key, page_no
+"""
+
+HAS_TEXT_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, page_no,
+       coalesce(len(list_filter(coalesce(Blocks, []), lambda b: b.BlockType IN ('LINE', 'WORD'))) > 0, false) AS has_text
+FROM pw
+"""
+
+OCR_BLOCK_SCAN_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, page_no,
+       CAST(coalesce(len(Blocks), 0) AS INTEGER) AS n_blocks,
+       CAST(len(list_filter(coalesce(Blocks, []), lambda b: b.BlockType = 'PAGE')) AS INTEGER) AS n_page,
+       CAST(len(list_filter(coalesce(Blocks, []), lambda b: b.BlockType = 'LINE')) AS INTEGER) AS n_line,
+       CAST(len(list_filter(coalesce(Blocks, []), lambda b: b.BlockType = 'WORD')) AS INTEGER) AS n_word,
+       Blocks IS NULL AS blocks_null
+FROM pw
+"""
+
+PAGE_TEXT_SQL = CURRENT_PAGES_SQL + """, pt AS (
+  SELECT doc_key, page_no, ws, array_to_string(list_transform(ws, lambda w: coalesce(w.Text, '')), ' ') AS text FROM pw
+)
+SELECT doc_key, page_no, coalesce(text, '') AS text, CAST(len(ws) AS INTEGER) AS n_words,
+       CAST(length(coalesce(text, '')) AS INTEGER) AS n_chars
+FROM pt
+"""
+
+PAGE_ROUTING_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, page_no,
+  CASE WHEN coalesce(len(Blocks), 0) = 0 THEN 'blank'
+       WHEN coalesce(array_to_string(list_transform(ws, lambda w: coalesce(w.Text, '')), ' '), '') = '' THEN 'no_text'
+       ELSE 'text' END AS page_class
+FROM pw
+"""
+
+WORD_FILTER_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, page_no, CAST(pos AS INTEGER) AS pos, ws[pos + 1].Text AS text
+FROM (SELECT doc_key, page_no, ws, unnest(range(0, len(ws))) AS pos FROM pw)
+"""
+
+WORD_OFFSETS_SQL = CURRENT_PAGES_SQL + """, w AS (
+  SELECT doc_key, page_no, CAST(pos AS INTEGER) AS pos, CAST(coalesce(length(ws[pos + 1].Text), 0) AS INTEGER) AS length
+  FROM (SELECT doc_key, page_no, ws, unnest(range(0, len(ws))) AS pos FROM pw)
+)
+SELECT doc_key, page_no, pos,
+       CAST(coalesce(sum(length + 1) OVER (PARTITION BY doc_key, page_no ORDER BY pos
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS start,
+       length
+FROM w
+"""
+
+WORD_BOXES_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, page_no, CAST(pos AS INTEGER) AS pos,
+       ws[pos + 1].Geometry.BoundingBox.Left * width AS "left",
+       ws[pos + 1].Geometry.BoundingBox.Top * height AS top,
+       ws[pos + 1].Geometry.BoundingBox.Width * width AS box_width,
+       ws[pos + 1].Geometry.BoundingBox.Height * height AS box_height
+FROM (SELECT doc_key, page_no, width, height, ws, unnest(range(0, len(ws))) AS pos FROM pw)
+"""
+
+ORDERED_PAGES_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, page_no,
+       CAST(row_number() OVER (PARTITION BY doc_key ORDER BY page_no) AS INTEGER) AS seq,
+       CAST(page_no - coalesce(lag(page_no) OVER (PARTITION BY doc_key ORDER BY page_no), 0) - 1 AS INTEGER) AS gap_before
+FROM pw
+"""
+
+OCR_DUPLICATE_PAGES_SQL = """
+SELECT doc_key, page_no, CAST(count(*) AS INTEGER) AS n_rows,
+       CAST(count(DISTINCT md5(coalesce(CAST(to_json(Blocks) AS VARCHAR), '<null>') || '|' || coalesce(CAST(width AS VARCHAR), '')
+            || '|' || coalesce(CAST(height AS VARCHAR), '') || '|' || CAST(ocr_at AS VARCHAR))) AS INTEGER) AS n_distinct,
+       CAST(count(*) FILTER (WHERE Blocks IS NULL) AS INTEGER) AS n_null_blocks,
+       min(ocr_at) AS first_at, max(ocr_at) AS last_at
+FROM ocr_pages GROUP BY doc_key, page_no HAVING count(*) > 1
+"""
+
+ORPHAN_PAGES_SQL = CURRENT_PAGES_SQL + """
+SELECT doc_key, CAST(count(*) AS INTEGER) AS n_pages, min(ocr_at) AS first_ocr_at
+FROM pw
+WHERE doc_key NOT IN (SELECT url_decode(replace(path, 's3://scan-inbox/', '')) FROM doc_files)
+GROUP BY doc_key
+"""
