@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blackbar.operators.spans import skeleton
-
 PAGE_KEY = ["doc_key", "page_no"]
 
 
@@ -53,21 +51,28 @@ def words_of(blocks: Column) -> Column:
     return F.transform(F.filter(blocks, lambda b: b["BlockType"] == "WORD"), _word)
 
 
-def join_words(words: Column) -> Column:
-    """Page text: word texts joined by single spaces; a null text counts as empty."""
-    return F.coalesce(
-        F.array_join(F.transform(words, lambda w: F.coalesce(w["text"], F.lit(""))), " "),
-        F.lit(""),
+def _word_texts(blocks: Column) -> Column:
+    """Texts of the WORD blocks in order, a null text as empty."""
+    return F.transform(
+        F.filter(blocks, lambda b: b["BlockType"] == "WORD"), lambda b: F.coalesce(b["Text"], F.lit(""))
     )
 
 
 def with_page_text(pages: DataFrame) -> DataFrame:
     """Add `words`, `text` and `skel` (the text with word characters as 'x', used to
-    find the words a match touches). Columns a query does not use are pruned."""
+    find the words a match touches). Text and skeleton are read straight from the
+    blocks; columns a query does not use are pruned."""
+    blocks = F.col("Blocks")
     return (
-        pages.withColumn("words", F.coalesce(words_of(F.col("Blocks")), F.array()))
-        .withColumn("text", join_words(F.col("words")))
-        .withColumn("skel", skeleton(F.col("words")))
+        pages.withColumn("words", F.coalesce(words_of(blocks), F.array()))
+        .withColumn("text", F.coalesce(F.array_join(_word_texts(blocks), " "), F.lit("")))
+        .withColumn(
+            "skel",
+            F.coalesce(
+                F.array_join(F.transform(_word_texts(blocks), lambda t: F.repeat(F.lit("x"), F.length(t))), " "),
+                F.lit(""),
+            ),
+        )
     )
 
 

@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 SPAN_FIELDS = ("pos", "start", "length")
 
 
-def skeleton(words: Column) -> Column:
-    """Page text with every word's code points replaced by 'x' (same offsets)."""
-    return F.coalesce(
-        F.array_join(F.transform(words, lambda w: F.repeat(F.lit("x"), F.coalesce(F.length(w["text"]), F.lit(0)))), " "),
-        F.lit(""),
-    )
-
-
 def touched_words(words: Column, skel: Column, begin: Column, end: Column) -> Column:
     """Words whose [start, start+length) overlaps [begin, end), each carrying pos,
     start and length (code points), in page order."""
