@@ -114,11 +114,15 @@ def box_corners(w: Column, width: Column, height: Column) -> Column:
     )
 
 
-def page_class(blocks: Column, text: Column) -> Column:
-    """blank (no blocks), no_text (blocks but empty page text) or text."""
+def page_class(blocks: Column) -> Column:
+    """blank (no blocks), no_text (blocks but no WORD block with a non-empty text)
+    or text."""
+    has_word_text = F.exists(
+        blocks, lambda b: (b["BlockType"] == "WORD") & (F.coalesce(F.length(b["Text"]), F.lit(0)) > 0)
+    )
     return (
         F.when(F.coalesce(F.size(blocks), F.lit(-1)) <= 0, F.lit("blank"))
-        .when(text == "", F.lit("no_text"))
+        .when(~has_word_text, F.lit("no_text"))
         .otherwise(F.lit("text"))
     )
 

@@ -43,7 +43,10 @@ def touched_words(words: Column, skel: Column, begin: Column, end: Column) -> Co
             F.when(hit, F.concat(acc["out"], spanned)).otherwise(acc["out"]).alias("out"),
         )
 
-    return F.aggregate(candidates, acc0, step, lambda acc: acc["out"])
+    walked = F.aggregate(candidates, acc0, step, lambda acc: acc["out"])
+    # an offset outside the page text (possible for external entities) touches nothing
+    inside = (begin >= 0) & (begin < F.length(skel))
+    return F.when(inside, walked).otherwise(F.filter(walked, lambda w: F.lit(False)))
 
 
 def begin_word(touched: Column, begin: Column) -> Column:

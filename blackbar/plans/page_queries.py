@@ -17,7 +17,6 @@ from blackbar.operators.pages import (
     current_pages,
     has_line_or_word,
     page_class,
-    with_page_text,
     exploded_word_spans,
 )
 from blackbar.operators.sequence import with_page_sequence
@@ -60,8 +59,7 @@ def has_text(spark: SparkSession, base: str) -> DataFrame:
 
 def page_routing(spark: SparkSession, base: str) -> DataFrame:
     """Route each current page: blank (no blocks), no_text (no page text) or text."""
-    o = with_page_text(common.ocr(spark, base))
-    o = o.withColumn("page_class", page_class(F.col("Blocks"), F.col("text")))
+    o = common.ocr(spark, base).withColumn("page_class", page_class(F.col("Blocks")))
     return current_pages(o).select(*PAGE_KEY, "page_class")
 
 
@@ -299,7 +297,7 @@ FROM pt
 PAGE_ROUTING_SQL = CURRENT_PAGES_SQL + """
 SELECT doc_key, page_no,
   CASE WHEN coalesce(len(Blocks), 0) = 0 THEN 'blank'
-       WHEN coalesce(array_to_string(list_transform(ws, lambda w: coalesce(w.Text, '')), ' '), '') = '' THEN 'no_text'
+       WHEN len(list_filter(ws, lambda w: coalesce(length(w.Text), 0) > 0)) = 0 THEN 'no_text'
        ELSE 'text' END AS page_class
 FROM pw
 """
