@@ -49,8 +49,9 @@ def page_facts(spark: SparkSession, base: str, with_form: bool = False) -> DataF
     )
 
 
-def _valid_keys(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
-    return valid_pdf_keys(read_table(spark, base, "doc_files"), page_counts(pages))
+def _valid_keys(spark: SparkSession, base: str, counts: DataFrame) -> DataFrame:
+    """Valid PDF keys given doc-level page counts (doc_key, n_pages)."""
+    return valid_pdf_keys(read_table(spark, base, "doc_files"), counts.select("doc_key", "n_pages"))
 
 
 def document_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -97,9 +98,8 @@ def _doc_totals(facts: DataFrame) -> DataFrame:
 def redaction_report(spark: SparkSession, base: str) -> DataFrame:
     """Per valid PDF: pages, text pages, prefixed matches, and the words blacked
     out under begin-word and overlap coverage."""
-    facts = page_facts(spark, base)
-    totals = _doc_totals(facts)
-    valid = _valid_keys(spark, base, facts).select("doc_key")
+    totals = _doc_totals(page_facts(spark, base))
+    valid = _valid_keys(spark, base, totals).select("doc_key")
     return valid.join(totals, "doc_key", "inner").select(
         "doc_key",
         "n_pages",
@@ -127,7 +127,7 @@ def pii_exposure_by_folder(spark: SparkSession, base: str) -> DataFrame:
 
 def output_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Output object name and headers of each redacted PDF."""
-    valid = _valid_keys(spark, base, common.pages(spark, base))
+    valid = _valid_keys(spark, base, page_counts(common.pages(spark, base)))
     return valid.select(
         "doc_key",
         F.concat(F.lit("documents/"), "doc_key").alias("output_key"),
@@ -136,8 +136,11 @@ def output_manifest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _sidecar(valid: DataFrame, page_json: DataFrame, suffix: str) -> DataFrame:
+def _sidecar(spark: SparkSession, base: str, page_json: DataFrame, suffix: str) -> DataFrame:
+    """Per valid PDF, its page JSON elements joined in page order into one array.
+    Validity reads the page count of the assembled bodies, so pages are scanned once."""
     bodies = ordered_concat(page_json, "doc_key", "page_no", "j", ",")
+    valid = _valid_keys(spark, base, bodies.select("doc_key", F.col("n").alias("n_pages")))
     return valid.select("doc_key").join(bodies, "doc_key", "inner").select(
         "doc_key",
         F.concat(F.lit("documents/"), "doc_key", F.lit(suffix)).alias("sidecar_key"),
@@ -150,7 +153,7 @@ def pii_sidecar(spark: SparkSession, base: str) -> DataFrame:
     """Per valid PDF, the JSON list of per-page prefixed-detector responses."""
     p = with_matches(common.pages(spark, base).select(*PAGE_KEY, "text"), "text", PREFIXED_SSN, "m")
     page_json = p.select(*PAGE_KEY, F.to_json(F.struct(entity_list("m", with_text=False).alias("Entities")), _JSON).alias("j"))
-    return _sidecar(_valid_keys(spark, base, p), page_json, "_pii.json")
+    return _sidecar(spark, base, page_json, "_pii.json")
 
 
 def _blocks_or_empty(blocks: Column, dtype) -> Column:
@@ -164,7 +167,7 @@ def ocr_sidecar(spark: SparkSession, base: str) -> DataFrame:
     page_json = p.select(
         *PAGE_KEY, F.to_json(F.struct(_blocks_or_empty(F.col("Blocks"), dtype).alias("Blocks")), _JSON).alias("j")
     )
-    return _sidecar(_valid_keys(spark, base, p), page_json, "_textract.json")
+    return _sidecar(spark, base, page_json, "_textract.json")
 
 
 def masked_blocks(df: DataFrame, covered_col: str) -> Column:
@@ -218,7 +221,7 @@ def ocr_sidecar_masked(spark: SparkSession, base: str) -> DataFrame:
     df = with_touched(df, "m", "t")
     df = df.withColumn("covered", F.transform(distinct_words("t", "overlap"), lambda w: w["pos"]))
     page_json = df.select(*PAGE_KEY, F.to_json(F.struct(masked_blocks(df, "covered").alias("Blocks")), _JSON).alias("j"))
-    return _sidecar(_valid_keys(spark, base, df), page_json, "_textract.json").drop("n_pages")
+    return _sidecar(spark, base, page_json, "_textract.json").drop("n_pages")
 
 
 def alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -332,9 +335,8 @@ def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     rows and summed in a single aggregation."""
     events = read_table(spark, base, "object_events")
     records = event_records(events)
-    facts = page_facts(spark, base)
-    totals = _doc_totals(facts)
-    valid = _valid_keys(spark, base, facts).drop("n_pages")
+    totals = _doc_totals(page_facts(spark, base))
+    valid = _valid_keys(spark, base, totals).drop("n_pages")
     processed = valid.join(pdf_event_keys(records), "doc_key", "left_semi").join(totals, "doc_key", "inner")
     cols = ["kind", "key", "length", "n_pages", "n_entities", "n_boxes"]
 
