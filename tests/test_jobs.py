@@ -152,3 +152,44 @@ def test_ondemand_job_leaves_tables_unchanged(spark, sf001):
     assert spark.read.parquet(os.path.join(sf001, "ocr_pages.parquet")).count() == before
     bodies = ondemand.status_bodies(ondemand.ondemand_sql_job(spark, sf001)).select(F.col("response")).collect()
     assert all('"statusCode"' in r["response"] for r in bodies)
+
+
+def _image_job_brute(base: str) -> dict[str, tuple]:
+    """Status per requested image key, one raster and its OCR page 1 at a time."""
+    keys = {
+        r["key"]
+        for r in brute.event_records(base)
+        if r["bucket"] == "scan-inbox" and r["key"].lower().endswith((".tif", ".tiff", ".png"))
+    }
+    rasters = {brute.doc_key_of_path(r["origin"]): r for r in brute.table(base, "page_rasters")}
+    pages = brute.current_pages(base)
+    out = {}
+    for key in keys:
+        r = rasters.get(key)
+        if r is None or r["height"] <= 0:
+            out[key] = (500, None, None, None, False)
+            continue
+        page = pages.get((key, 1))
+        hits, boxes = [], []
+        if page is not None and any(b["BlockType"] in ("LINE", "WORD") for b in page["Blocks"] or []):
+            hits = brute.matches("form", brute.page_text(page))
+            sp = brute.spans(page)
+            words = brute.words(page)
+            begin_words = sorted({w[0] for w in (brute.begin_word(sp, b) for b, _, _ in hits) if w is not None})
+            for pos in begin_words:
+                box = words[pos]["Geometry"]["BoundingBox"]
+                x1, y1 = box["Left"] * r["width"], box["Top"] * r["height"]
+                boxes.append({"x1": int(x1), "y1": int(y1), "x2": int(x1 + box["Width"] * r["width"]), "y2": int(y1 + box["Height"] * r["height"])})
+        pixels = int(box_mask(r["height"], r["width"], boxes).sum())
+        out[key] = (200, len(hits), len(boxes), pixels, len(hits) > 0)
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
+def test_image_job_equals_python(spark, name):
+    base = dataset(name)
+    got = {
+        r["doc_key"]: (r["status_code"], r["n_entities"], r["n_boxes"], r["box_pixels"], r["alerted"])
+        for r in jobs.redact_tiff_regex_job(spark, base).collect()
+    }
+    assert got == _image_job_brute(base)
