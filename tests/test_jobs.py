@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from blackbar.plans import documents, jobs, ondemand
 from blackbar.sinks import read_current
 from blackbar.streaming import redactor
 from tests import brute
-from tests.conftest import dataset
+from tests.conftest import dataset, duck
 
 
 def test_raster_redaction_blacks_out_inclusive_box(spark):
@@ -154,6 +155,57 @@ def test_ondemand_job_leaves_tables_unchanged(spark, sf001):
     assert all('"statusCode"' in r["response"] for r in bodies)
 
 
+# statements whose outcome depends on the SQL dialect
+DIALECT_DEPENDENT = ("version()", "1/0", "now()")
+
+
+def _plain(statement):
+    s = (statement or "").strip()
+    return s[:-1].rstrip() if s.endswith(";") else s
+
+
+def test_ondemand_job_row_counts_equal_duckdb(spark, sf001):
+    con = duck(sf001)
+    res = {r["request_id"]: r for r in ondemand.ondemand_sql_job(spark, sf001).collect()}
+    checked = 0
+    for r in brute.table(sf001, "sql_requests"):
+        s = _plain(r["statement"])
+        got = res[r["request_id"]]
+        if any(d in s.lower() for d in DIALECT_DEPENDENT) or ";" in s:
+            continue
+        if not s or s.split(None, 1)[0].upper() in ("DELETE", "DROP", "UPDATE", "CREATE", "INSERT"):
+            assert got["status_code"] == 500 and got["n_rows"] is None and got["message"]
+            continue
+        try:
+            n = len(con.sql(s).fetchall())
+        except duckdb.Error:
+            assert got["status_code"] == 500 and got["message"]
+            continue
+        assert (got["status_code"], got["n_rows"], got["message"]) == (200, n, None), s
+        checked += 1
+    assert checked >= 10
+
+
+def test_ondemand_query_answers_latest_table_query(spark, sf001):
+    reqs = sorted(brute.table(sf001, "sql_requests"), key=lambda r: (r["submitted_at"], r["request_id"]), reverse=True)
+    con = duck(sf001)
+    want = None
+    for r in reqs:
+        s = _plain(r["statement"])
+        if not s.lower().startswith("select") or " from " not in f" {s.lower()} ".replace("\n", " "):
+            continue
+        try:
+            want = sorted(con.sql(s).fetchall(), key=repr)
+            break
+        except duckdb.Error:
+            continue
+    df = ondemand.ondemand_query(spark, sf001)
+    assert df.inputFiles()
+    got = sorted((tuple(x) for x in df.collect()), key=repr)
+    assert got == want
+    assert sorted((tuple(x) for x in ondemand.ondemand_query(spark, sf001).collect()), key=repr) == got
+
+
 def _image_job_brute(base: str) -> dict[str, tuple]:
     """Status per requested image key, one raster and its OCR page 1 at a time."""
     keys = {
