@@ -41,10 +41,12 @@ def pdf_validity(files: DataFrame, counts: DataFrame) -> DataFrame:
     path, doc_key, length, modificationTime, n_pages, valid, reason.
 
     `counts` is doc-level (one row per doc_key), so the join is one row to one row
-    and no document's page volume reaches it.
+    and no document's page volume reaches it. Other columns of `counts` (per-document
+    totals) are carried along, so a caller never joins the page side twice.
     """
     pdfs = files_with_keys(files).where(is_pdf_name(F.col("doc_key")))
-    joined = pdfs.join(counts.select("doc_key", "n_pages"), "doc_key", "left")
+    joined = pdfs.join(counts, "doc_key", "left")
+    extra = [c for c in counts.columns if c not in ("doc_key", "n_pages")]
     n_pages = F.coalesce(F.col("n_pages"), F.lit(0)).cast("int")
     valid = (F.col("length") > 0) & (F.col("magic") == "pdf") & (n_pages >= 1)
     reason = F.when(valid, F.lit(None).cast("string")).when(F.col("length") == 0, F.lit("empty")).otherwise(
@@ -58,17 +60,27 @@ def pdf_validity(files: DataFrame, counts: DataFrame) -> DataFrame:
         n_pages.alias("n_pages"),
         valid.alias("valid"),
         reason.alias("reason"),
+        *extra,
     )
 
 
-def valid_pdf_keys(files: DataFrame, counts: DataFrame) -> DataFrame:
-    """Distinct valid PDF keys with length, modificationTime and n_pages."""
-    v = pdf_validity(files, counts).where("valid")
-    return v.groupBy("doc_key").agg(
-        F.first("length").alias("length"),
-        F.min("modificationTime").alias("modificationTime"),
-        F.first("n_pages").alias("n_pages"),
+def pdf_file_keys(files: DataFrame) -> DataFrame:
+    """Keys of stored files that pass the file checks of the validity gate (key
+    ends '.pdf', non-empty, PDF signature): doc_key, length, modificationTime.
+    Reads file metadata and the signature only; the content is not shuffled."""
+    f = files_with_keys(files).where(
+        is_pdf_name(F.col("doc_key")) & (F.col("length") > 0) & (F.col("magic") == "pdf")
     )
+    return f.groupBy("doc_key").agg(F.max("length").alias("length"), F.min("modificationTime").alias("modificationTime"))
+
+
+def valid_pdf_keys(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Valid PDF keys: the file checks pass and the key has a current page.
+
+    `counts` is any doc-level frame from the page side with `n_pages`; the result is
+    doc_key, length, modificationTime and every column of `counts`, from a single
+    one-to-one join, so the page side is computed once whatever it carries."""
+    return pdf_file_keys(files).join(counts.where(F.col("n_pages") >= 1), "doc_key", "inner")
 
 
 def file_extension(path_col: str = "path") -> F.Column:

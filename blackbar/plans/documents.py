@@ -50,8 +50,9 @@ def page_facts(spark: SparkSession, base: str, with_form: bool = False) -> DataF
 
 
 def _valid_keys(spark: SparkSession, base: str, counts: DataFrame) -> DataFrame:
-    """Valid PDF keys given doc-level page counts (doc_key, n_pages)."""
-    return valid_pdf_keys(read_table(spark, base, "doc_files"), counts.select("doc_key", "n_pages"))
+    """Valid PDF keys given doc-level page counts (doc_key, n_pages, and any other
+    per-document columns, which are carried along)."""
+    return valid_pdf_keys(read_table(spark, base, "doc_files"), counts)
 
 
 def document_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -99,8 +100,7 @@ def redaction_report(spark: SparkSession, base: str) -> DataFrame:
     """Per valid PDF: pages, text pages, prefixed matches, and the words blacked
     out under begin-word and overlap coverage."""
     totals = _doc_totals(page_facts(spark, base))
-    valid = _valid_keys(spark, base, totals).select("doc_key")
-    return valid.join(totals, "doc_key", "inner").select(
+    return _valid_keys(spark, base, totals).select(
         "doc_key",
         "n_pages",
         "n_text_pages",
@@ -117,10 +117,9 @@ def pii_exposure_by_folder(spark: SparkSession, base: str) -> DataFrame:
         F.bool_or((F.size("m_prefixed") + F.size("m_form")) > 0).alias("flagged"),
         F.count(F.lit(1)).cast("int").alias("n_pages"),
     )
-    valid = valid_pdf_keys(read_table(spark, base, "doc_files"), flagged.select("doc_key", "n_pages"))
+    valid = valid_pdf_keys(read_table(spark, base, "doc_files"), flagged)
     return (
-        valid.join(flagged.select("doc_key", "flagged"), "doc_key", "inner")
-        .groupBy(folder(F.col("doc_key")).alias("folder"), F.date_format("modificationTime", "yyyy-MM").alias("month"))
+        valid.groupBy(folder(F.col("doc_key")).alias("folder"), F.date_format("modificationTime", "yyyy-MM").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("flagged").cast("long")).alias("n_flagged"))
     )
 
@@ -139,12 +138,11 @@ def output_manifest(spark: SparkSession, base: str) -> DataFrame:
 def _sidecar(spark: SparkSession, base: str, page_json: DataFrame, suffix: str) -> DataFrame:
     """Per valid PDF, its page JSON elements joined in page order into one array.
     Validity reads the page count of the assembled bodies, so pages are scanned once."""
-    bodies = ordered_concat(page_json, "doc_key", "page_no", "j", ",")
-    valid = _valid_keys(spark, base, bodies.select("doc_key", F.col("n").alias("n_pages")))
-    return valid.select("doc_key").join(bodies, "doc_key", "inner").select(
+    bodies = ordered_concat(page_json, "doc_key", "page_no", "j", ",").withColumnRenamed("n", "n_pages")
+    return _valid_keys(spark, base, bodies).select(
         "doc_key",
         F.concat(F.lit("documents/"), "doc_key", F.lit(suffix)).alias("sidecar_key"),
-        F.col("n").alias("n_pages"),
+        "n_pages",
         F.concat(F.lit("["), "joined", F.lit("]")).alias("body"),
     )
 
@@ -228,8 +226,8 @@ def alerts(spark: SparkSession, base: str) -> DataFrame:
     """One alert per valid PDF whose pages hold a prefixed SSN match."""
     p = with_matches(common.pages(spark, base).select(*PAGE_KEY, "text", "ocr_at"), "text", PREFIXED_SSN, "m")
     hits = p.groupBy("doc_key").agg(F.sum(F.size("m")).alias("n"), F.count(F.lit(1)).cast("int").alias("n_pages"))
-    valid = valid_pdf_keys(read_table(spark, base, "doc_files"), hits.select("doc_key", "n_pages"))
-    return valid.join(hits.where("n > 0"), "doc_key", "inner").select(
+    valid = valid_pdf_keys(read_table(spark, base, "doc_files"), hits)
+    return valid.where("n > 0").select(
         "doc_key", F.lit(ALERT_SUBJECT).alias("subject"), F.concat(F.lit(ALERT_PREFIX), "doc_key").alias("message")
     )
 
@@ -249,21 +247,34 @@ def pdf_event_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def key_outcomes(keys: DataFrame, files: DataFrame, counts: DataFrame) -> DataFrame:
-    """For every requested PDF key: doc_key, n_pages, valid and reason, where reason
-    is 'missing' (no file), 'empty' (zero bytes), the invalid-PDF message (bad
-    signature or no current page) or null when valid."""
-    f = files_with_keys(files).groupBy("doc_key").agg(
+def file_facts(files: DataFrame) -> DataFrame:
+    """One row per document key of the stored files: length and whether the content
+    has the PDF signature (content itself is read in the scan, never shuffled)."""
+    return files_with_keys(files).groupBy("doc_key").agg(
         F.max("length").alias("length"), F.bool_or(F.col("magic") == "pdf").alias("is_pdf")
     )
-    j = keys.join(f, "doc_key", "left").join(counts.select("doc_key", "n_pages"), "doc_key", "left")
+
+
+def outcomes_of(keys: DataFrame, file_rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """For every requested PDF key: doc_key, n_pages, valid and reason, where reason
+    is 'missing' (no file), 'empty' (zero bytes), the invalid-PDF message (bad
+    signature or no current page) or null when valid. `file_rows` is `file_facts`;
+    the other columns of the per-document `totals` are carried along, so callers
+    never join the page side a second time."""
+    j = keys.join(file_rows, "doc_key", "left").join(totals, "doc_key", "left")
     n_pages = F.coalesce(F.col("n_pages"), F.lit(0)).cast("int")
     reason = (
         F.when(F.col("length").isNull(), F.lit("missing"))
         .when(F.col("length") == 0, F.lit("empty"))
         .when(~F.col("is_pdf") | (n_pages < 1), F.lit(INVALID_PDF))
     )
-    return j.select("doc_key", n_pages.alias("n_pages"), reason.isNull().alias("valid"), reason.alias("reason"))
+    extra = [c for c in totals.columns if c not in ("doc_key", "n_pages")]
+    return j.select("doc_key", n_pages.alias("n_pages"), reason.isNull().alias("valid"), reason.alias("reason"), *extra)
+
+
+def key_outcomes(keys: DataFrame, files: DataFrame, totals: DataFrame) -> DataFrame:
+    """`outcomes_of` over the stored files table."""
+    return outcomes_of(keys, file_facts(files), totals)
 
 
 def status_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -336,8 +347,7 @@ def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     events = read_table(spark, base, "object_events")
     records = event_records(events)
     totals = _doc_totals(page_facts(spark, base))
-    valid = _valid_keys(spark, base, totals).drop("n_pages")
-    processed = valid.join(pdf_event_keys(records), "doc_key", "left_semi").join(totals, "doc_key", "inner")
+    processed = _valid_keys(spark, base, totals).join(pdf_event_keys(records), "doc_key", "left_semi")
     cols = ["kind", "key", "length", "n_pages", "n_entities", "n_boxes"]
 
     def tagged(df: DataFrame, kind: str, **values: Column) -> DataFrame:
