@@ -35,6 +35,16 @@ def current_pages(ocr: DataFrame) -> DataFrame:
     return latest_rows(ocr, PAGE_KEY, "ocr_at", ["Blocks", "width", "height"])
 
 
+def current_page_keys(ocr: DataFrame) -> DataFrame:
+    """doc_key, page_no and ocr_at of every current page, without reading Blocks.
+
+    A page's current row is its latest, so the current pages are exactly the
+    distinct page keys and their ocr_at is the latest per key. Queries that only
+    need which pages exist (counts, order, validity) read two columns and aggregate
+    map-side instead of shuffling every OCR response."""
+    return ocr.groupBy(*PAGE_KEY).agg(F.max("ocr_at").alias("ocr_at"))
+
+
 def _word(b: Column) -> Column:
     box = b["Geometry"]["BoundingBox"]
     return F.struct(

@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 RANGE = 1024
 
 
-def with_page_sequence(pages: DataFrame, range_size: int = RANGE) -> DataFrame:
+def with_page_sequence(pages: DataFrame, range_size: int = RANGE, keys: DataFrame | None = None) -> DataFrame:
     """Add seq (1-based rank of page_no within doc_key) and prev_page_no (the previous
     page_no of the same document, null for the first). Pages must be unique per
-    (doc_key, page_no)."""
-    staged = pages.withColumn("__range", F.floor(F.col("page_no") / F.lit(range_size)).cast("long"))
-    per_range = staged.groupBy("doc_key", "__range").agg(
+    (doc_key, page_no).
+
+    `keys` (doc_key, page_no of the same pages) may be given when `pages` is costly
+    to compute: the per-range counts are then taken from it, and `pages` is
+    evaluated once."""
+    def in_ranges(df: DataFrame) -> DataFrame:
+        return df.withColumn("__range", F.floor(F.col("page_no") / F.lit(range_size)).cast("long"))
+
+    staged = in_ranges(pages)
+    counted = staged if keys is None else in_ranges(keys.select("doc_key", "page_no"))
+    per_range = counted.groupBy("doc_key", "__range").agg(
         F.count(F.lit(1)).alias("__n"), F.max("page_no").alias("__last")
     )
     # one row per (document, range): cheap even for the largest document

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blackbar.functions.patterns import FORM_SSN, PREFIXED_SSN, SsnPattern
 from blackbar.functions.regex import with_matches
-from blackbar.operators.pages import page_texts
+from blackbar.operators.pages import current_page_keys, page_texts
 from blackbar.sources import read_table
 
 
@@ -19,6 +19,11 @@ def pages(spark: SparkSession, base: str) -> DataFrame:
     return page_texts(ocr(spark, base))
 
 
+def page_keys(spark: SparkSession, base: str) -> DataFrame:
+    """doc_key, page_no, ocr_at of the current pages, read without the OCR blocks."""
+    return current_page_keys(ocr(spark, base))
+
+
 def matched_pages(
     spark: SparkSession, base: str, patterns: tuple[SsnPattern, ...] = (PREFIXED_SSN,)
 ) -> DataFrame:

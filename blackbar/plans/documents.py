@@ -126,7 +126,7 @@ def pii_exposure_by_folder(spark: SparkSession, base: str) -> DataFrame:
 
 def output_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Output object name and headers of each redacted PDF."""
-    valid = _valid_keys(spark, base, page_counts(common.pages(spark, base)))
+    valid = _valid_keys(spark, base, page_counts(common.page_keys(spark, base)))
     return valid.select(
         "doc_key",
         F.concat(F.lit("documents/"), "doc_key").alias("output_key"),
@@ -234,7 +234,7 @@ def alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def validity_gate(spark: SparkSession, base: str) -> DataFrame:
     """Whether each stored .pdf file is a processable PDF, with the reason if not."""
-    v = pdf_validity(read_table(spark, base, "doc_files"), page_counts(common.pages(spark, base)))
+    v = pdf_validity(read_table(spark, base, "doc_files"), page_counts(common.page_keys(spark, base)))
     return v.select("path", "doc_key", "n_pages", "valid", "reason")
 
 
@@ -280,7 +280,7 @@ def key_outcomes(keys: DataFrame, files: DataFrame, totals: DataFrame) -> DataFr
 def status_rows(spark: SparkSession, base: str) -> DataFrame:
     """One status row per requested PDF key, with output and sidecar keys."""
     records = event_records(read_table(spark, base, "object_events"))
-    out = key_outcomes(pdf_event_keys(records), read_table(spark, base, "doc_files"), page_counts(common.pages(spark, base)))
+    out = key_outcomes(pdf_event_keys(records), read_table(spark, base, "doc_files"), page_counts(common.page_keys(spark, base)))
     key = F.col("doc_key")
     ok_body = F.to_json(
         F.struct(
@@ -335,7 +335,7 @@ def dead_letter(spark: SparkSession, base: str) -> DataFrame:
     return dead_letter_rows(
         read_table(spark, base, "object_events"),
         read_table(spark, base, "doc_files"),
-        page_counts(common.pages(spark, base)),
+        page_counts(common.page_keys(spark, base)),
     )
 
 

@@ -139,7 +139,7 @@ def ocr_block_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def ordered_pages(spark: SparkSession, base: str) -> DataFrame:
     """Rank of each current page within its document and the gap before it."""
-    p = with_page_sequence(common.pages(spark, base).select(*PAGE_KEY))
+    p = with_page_sequence(common.page_keys(spark, base).select(*PAGE_KEY))
     return p.select(
         *PAGE_KEY,
         "seq",
@@ -149,7 +149,7 @@ def ordered_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_pages(spark: SparkSession, base: str) -> DataFrame:
     """Documents with current OCR pages but no stored file."""
-    counts = page_counts(common.pages(spark, base))
+    counts = page_counts(common.page_keys(spark, base))
     keys = files_with_keys(read_table(spark, base, "doc_files"), with_magic=False).select("doc_key").distinct()
     return counts.join(keys, "doc_key", "left_anti").select("doc_key", "n_pages", "first_ocr_at")
 
@@ -211,7 +211,8 @@ def page_union(spark: SparkSession, base: str) -> DataFrame:
     """Every current page once, flagged redacted or passed through, in page order."""
     df = _touched(spark, base)
     flagged = df.select(*PAGE_KEY, (F.size(distinct_words("t", "begin_word")) > 0).alias("redacted"))
-    return with_page_sequence(flagged).select(*PAGE_KEY, "redacted", "seq")
+    keys = common.page_keys(spark, base)
+    return with_page_sequence(flagged, keys=keys).select(*PAGE_KEY, "redacted", "seq")
 
 
 def mask_text(spark: SparkSession, base: str, detector: str = "prefixed") -> DataFrame:
