@@ -110,19 +110,32 @@ def ordered_collect(
     )
 
 
-def attach_to_pages(pages: DataFrame, docs: DataFrame, how: str = "inner", range_size: int = RANGE) -> DataFrame:
-    """Join document-level columns (`docs`, one row per doc_key) onto page rows
+def attach_to_pages(
+    pages: DataFrame,
+    docs: DataFrame,
+    how: str = "inner",
+    range_size: int = RANGE,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join document-level rows (`docs`, one row per doc_key) onto page rows
     without a per-document task.
 
     A plain join on doc_key sends every page of a document to one task. Here the
     document row is first copied to each range of `range_size` page numbers the
     document has (a small table: one row per document and range), and pages join it
-    on (doc_key, range), so no join key holds more than `range_size` pages. `pages`
-    is read twice (its ranges, then the join), so it should be cheap to compute,
-    such as page keys. `how` is 'inner' or 'left' (pages of documents absent from
-    `docs` keep nulls)."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    staged = pages.withColumn("__range", F.floor(F.col("page_no") / F.lit(range_size)).cast("long"))
-    per_range = staged.select("doc_key", "__range").distinct().join(docs, "doc_key", "inner")
+    on (doc_key, range), so no join key holds more than `range_size` pages.
+
+    The ranges are read from `keys` (doc_key, page_no of the same pages) when given,
+    else from `pages`, which is then evaluated twice; pass cheap page keys when
+    `pages` is costly. `how` is 'inner', 'left' (pages of documents absent from
+    `docs` keep nulls) or 'left_semi' (only the pages of documents in `docs`)."""
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"how must be 'inner', 'left' or 'left_semi', not {how!r}")
+
+    def in_ranges(df: DataFrame) -> DataFrame:
+        return df.withColumn("__range", F.floor(F.col("page_no") / F.lit(range_size)).cast("long"))
+
+    staged = in_ranges(pages)
+    ranges = (staged if keys is None else in_ranges(keys.select("doc_key", "page_no"))).select("doc_key", "__range")
+    per_range = ranges.distinct().join(docs, "doc_key", "inner")
     return staged.join(per_range, ["doc_key", "__range"], how).drop("__range")

@@ -68,6 +68,19 @@ def test_pdf_job_writes_outputs_and_reruns_idempotently(spark, sf001):
     assert pages.select("doc_key").distinct().count() == status.where("status_code = 200").count()
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_run_forms_equal_query_forms(spark, name):
+    base = dataset(name)
+    out = tempfile.mkdtemp(prefix="blackbar-run-")
+    ran = jobs.run_pdf_regex_job(spark, base, os.path.join(out, "regex"), run_id=3)
+    assert sorted(tuple(r) for r in ran.collect()) == sorted(tuple(r) for r in jobs.redact_pdf_regex_job(spark, base).collect())
+    ran = jobs.run_pdf_detector_job(spark, base, os.path.join(out, "detector"), run_id=3)
+    assert sorted(tuple(r) for r in ran.collect()) == sorted(tuple(r) for r in jobs.redact_pdf_detector_job(spark, base).collect())
+    pages = spark.read.parquet(os.path.join(out, "regex", "pages"))
+    want = {(r["doc_key"], r["n_pages"]) for r in jobs.redact_pdf_regex_job(spark, base).where("status_code = 200").collect()}
+    assert {(r["doc_key"], r["n"]) for r in pages.groupBy("doc_key").agg(F.count("*").alias("n")).collect()} == want
+
+
 def test_detector_job_thresholds(spark, sf001):
     s = jobs.redact_pdf_detector_job(spark, sf001)
     for r in s.collect():
