@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackbar.operators.entities import current_entities, explode_entities
-from blackbar.operators.pages import PAGE_KEY
+from blackbar.operators.pages import PAGE_KEY, page_class
 from blackbar.plans import common
 from blackbar.sources import read_table
 
@@ -124,3 +124,19 @@ SELECT t.threshold,
 FROM t LEFT JOIN ents e ON e.type = 'SSN' AND e.score > t.threshold
 GROUP BY t.threshold
 """
+
+
+def detector_gaps(spark: SparkSession, base: str, lang: str = "en") -> DataFrame:
+    """Current pages with word text that have no external-detector response sent
+    with `lang`.
+
+    The detector-fed redactor gives such a page no entities, so it would be released
+    without redaction; these pages are the ones to send to the detector again. Only
+    the existence of a response matters, so responses are reduced to distinct page
+    keys (two columns, map-side) and joined to the pages on the page key, which
+    spreads a large document over every task."""
+    answered = read_table(spark, base, "pii_entities").where(F.col("lang") == lang).select(*PAGE_KEY).distinct()
+    pages = common.pages(spark, base).where(page_class(F.col("Blocks")) == "text")
+    return pages.join(answered, PAGE_KEY, "left_anti").select(
+        *PAGE_KEY, F.size("words").cast("int").alias("n_words"), "ocr_at"
+    )

@@ -151,3 +151,17 @@ def test_redact_text_tables_equals_python(spark, name):
             want.append((source, r[id_col], r.get("turn") if source == "conversations" else None, n, masked))
     got = [tuple(r) for r in jobs.redact_text_tables_job(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_detector_gaps_equal_python(spark, name):
+    base = dataset(name)
+    answered = {(r["doc_key"], r["page_no"]) for r in brute.table(base, "pii_entities") if r["lang"] == "en"}
+    want = {
+        k: (len(brute.words(p)), p["ocr_at"])
+        for k, p in brute.current_pages(base).items()
+        if any(w["Text"] for w in brute.words(p)) and k not in answered
+    }
+    got = {(r["doc_key"], r["page_no"]): (r["n_words"], r["ocr_at"]) for r in entity_queries.detector_gaps(spark, base).collect()}
+    assert set(got) == set(want)
+    assert all(got[k][0] == want[k][0] for k in want)
