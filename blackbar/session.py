@@ -19,8 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # raster rows are up to tens of MB each; keep Arrow batches small
+    # raster rows are up to tens of MB each (a 300 dpi page is about 25 MB); keep Arrow
+    # batches to Python workers small in rows and bounded in bytes
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
