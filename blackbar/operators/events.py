@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blackbar.functions.keys import unquote
@@ -45,6 +45,50 @@ def event_records(events: DataFrame) -> DataFrame:
     )
 
 
+def _named_keys(records: Column) -> Column:
+    """Distinct (bucket, decoded key) structs of an event's Records array."""
+    return F.array_distinct(
+        F.transform(
+            records,
+            lambda r: F.struct(
+                r["s3"]["bucket"]["name"].alias("bucket"), unquote(r["s3"]["object"]["key"], plus=True).alias("key")
+            ),
+        )
+    )
+
+
+def event_keys(events: DataFrame) -> DataFrame:
+    """One row per distinct (bucket, decoded key) that each parseable event names:
+    event_id, received_at, bucket, key. A key named by several records of one event
+    counts once for that event; the distinct is taken inside the event row, so a
+    stream needs no state for it."""
+    good = parse_events(events).where("good")
+    return good.select("event_id", "received_at", F.explode(_named_keys(F.col("parsed.Records"))).alias("p")).select(
+        "event_id", "received_at", "p.bucket", "p.key"
+    )
+
+
+def event_items(events: DataFrame) -> DataFrame:
+    """Work items of an event batch: one row per distinct (bucket, key) of each
+    parseable event (bad_id null), and one row per event that cannot be parsed
+    (bucket and key null, bad_id its event_id)."""
+    parsed = parse_events(events)
+    item = "struct<bucket:string,key:string,bad_id:bigint>"
+    named = F.transform(
+        _named_keys(F.col("parsed.Records")),
+        lambda p: F.struct(p["bucket"].alias("bucket"), p["key"].alias("key"), F.lit(None).cast("long").alias("bad_id")),
+    )
+    bad = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("bucket"),
+            F.lit(None).cast("string").alias("key"),
+            F.col("event_id").cast("long").alias("bad_id"),
+        )
+    )
+    items = F.when(F.col("good"), named.cast(f"array<{item}>")).otherwise(bad.cast(f"array<{item}>"))
+    return parsed.select(F.explode(items).alias("i")).select("i.bucket", "i.key", "i.bad_id")
+
+
 def bad_events(events: DataFrame) -> DataFrame:
     """Events that cannot be processed: event_id, received_at, value."""
     return parse_events(events).where(~F.col("good")).select("event_id", "received_at", "value")

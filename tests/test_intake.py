@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blackbar.functions.keys import doc_key_from_path, unquote as unquote_col
+from blackbar.operators.events import event_items, event_keys
 from blackbar.plans import documents, intake
 from tests import brute
 from tests.conftest import dataset
@@ -95,3 +96,27 @@ def test_latest_per_key_and_missing(spark):
     )
     got = sorted((r["bucket"], r["key"], r["reason"], r["n_events"]) for r in intake.missing_documents(spark, base).collect())
     assert got == want_missing
+
+
+def test_event_keys_and_items_dedupe_inside_an_event(spark):
+    # made-up events: one naming the same key twice and another key, one in another
+    # bucket, a null value, truncated JSON and an empty record list
+    def rec(bucket, key):
+        return '{"s3":{"bucket":{"name":"%s"},"object":{"key":"%s"}}}' % (bucket, key)
+
+    rows = [
+        (1, '{"Records":[%s,%s,%s]}' % (rec("scan-inbox", "a+b.pdf"), rec("scan-inbox", "a%20b.pdf"), rec("scan-inbox", "c.pdf"))),
+        (2, '{"Records":[%s]}' % rec("scan-archive", "d.pdf")),
+        (3, None),
+        (4, '{"Records":[{"s3":'),
+        (5, '{"Records":[]}'),
+    ]
+    df = spark.createDataFrame(rows, "event_id long, value string").withColumn("received_at", F.current_timestamp())
+    keys = sorted((r["event_id"], r["bucket"], r["key"]) for r in event_keys(df).collect())
+    assert keys == [(1, "scan-inbox", "a b.pdf"), (1, "scan-inbox", "c.pdf"), (2, "scan-archive", "d.pdf")]
+    items = sorted((tuple(r) for r in event_items(df).collect()), key=repr)
+    assert items == sorted(
+        [("scan-inbox", "a b.pdf", None), ("scan-inbox", "c.pdf", None), ("scan-archive", "d.pdf", None),
+         (None, None, 3), (None, None, 4), (None, None, 5)],
+        key=repr,
+    )
