@@ -67,21 +67,25 @@ def threshold_sweep(spark: SparkSession, base: str, thresholds: list[float] | No
 
 
 def entity_orphans(spark: SparkSession, base: str) -> DataFrame:
-    """Current entities that point to no current page, or past the page text."""
+    """Current entities that point to no current page, or past the page text.
+
+    One left join of current entities to page lengths; each joined row yields its
+    issues as an array (one 'no_page' row, or an 'out_of_range' row per bad entity),
+    exploded once, so both sides are read and shuffled a single time."""
     ents = current_entities(read_table(spark, base, "pii_entities")).select(*PAGE_KEY, "Entities")
     pages = common.pages(spark, base).select(*PAGE_KEY, F.length("text").alias("n_chars"))
     joined = ents.join(pages, PAGE_KEY, "left")
-    no_page = joined.where(F.col("n_chars").isNull()).select(
-        *PAGE_KEY, F.lit(None).cast("int").alias("ent_no"), F.lit("no_page").alias("issue")
-    )
-    e = joined.where(F.col("n_chars").isNotNull()).select(
-        *PAGE_KEY, "n_chars", F.posexplode("Entities").alias("ent_no", "e")
-    )
-    b, en = F.col("e.BeginOffset"), F.col("e.EndOffset")
-    out = e.where((b < 0) | (en < b) | (en > F.col("n_chars"))).select(
-        *PAGE_KEY, F.col("ent_no").cast("int").alias("ent_no"), F.lit("out_of_range").alias("issue")
-    )
-    return no_page.unionByName(out)
+    n_chars = F.col("n_chars")
+
+    def issue(e, i):
+        b, en = e["BeginOffset"], e["EndOffset"]
+        bad = (b < 0) | (en < b) | (en > n_chars)
+        return F.struct(i.cast("int").alias("ent_no"), F.when(bad, F.lit("out_of_range")).alias("issue"))
+
+    out_of_range = F.filter(F.transform("Entities", issue), lambda x: x["issue"].isNotNull())
+    no_page = F.array(F.struct(F.lit(None).cast("int").alias("ent_no"), F.lit("no_page").alias("issue")))
+    issues = F.when(n_chars.isNull(), no_page).otherwise(out_of_range)
+    return joined.select(*PAGE_KEY, F.explode(issues).alias("x")).select(*PAGE_KEY, "x.ent_no", "x.issue")
 
 
 # Reference SQL (DuckDB, tables as views under their names), used by the tests.
