@@ -1,15 +1,14 @@
 """Black out redaction boxes on decoded page rasters.
 
-Only rasters that have at least one box enter Python; the others pass through in
-the JVM unchanged. Inside a task, each raster is one numpy array: the union of its
-boxes (corners inclusive, clipped to the raster) is a boolean mask, its colour
-channels (the first min(3, nChannels)) are set to 0 there, and alpha is kept.
+Rasters are read once; only the pixel bytes of rasters that have at least one box
+cross into Python (Arrow batches, bounded in rows and bytes), the others keep their
+data in the JVM. In Python each raster is one numpy array: the union of its boxes
+(corners inclusive, clipped to the raster) is a boolean mask, its colour channels
+(the first min(3, nChannels)) are set to 0 there, and alpha is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
 
 import numpy as np
@@ -25,17 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOX = T.StructType([T.StructField(n, T.IntegerType()) for n in ("x1", "y1", "x2", "y2")])
 
-REDACTED = T.StructType(
-    [
-        T.StructField("origin", T.StringType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("n_boxes", T.IntegerType()),
-        T.StructField("box_pixels", T.LongType()),
-        T.StructField("data", T.BinaryType()),
-    ]
-)
-
 
 def box_mask(height: int, width: int, boxes) -> np.ndarray:
     """Boolean mask of the union of boxes (x1, y1, x2, y2), corners inclusive,
@@ -54,40 +42,51 @@ def box_mask(height: int, width: int, boxes) -> np.ndarray:
     return mask
 
 
-def _redact_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out_data, out_pixels = [], []
-        for data, h, w, c, boxes in zip(pdf["data"], pdf["height"], pdf["width"], pdf["nChannels"], pdf["boxes"]):
-            h, w, c = int(h), int(w), int(c)
-            pixels = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c).copy()
-            mask = box_mask(h, w, list(boxes))
-            pixels[mask, : min(3, c)] = 0
-            out_data.append(pixels.tobytes())
-            out_pixels.append(int(mask.sum()))
-        yield pd.DataFrame(
-            {
-                "origin": pdf["origin"],
-                "width": pdf["width"].astype("int32"),
-                "height": pdf["height"].astype("int32"),
-                "n_boxes": pdf["boxes"].map(len).astype("int32"),
-                "box_pixels": pd.Series(out_pixels, dtype="int64"),
-                "data": out_data,
-            }
-        )
+@F.pandas_udf(T.LongType())
+def covered_pixels(height: pd.Series, width: pd.Series, boxes: pd.Series) -> pd.Series:
+    """Pixels in the union of each raster's boxes (corners inclusive, clipped), from
+    the raster size alone: no pixel data is read."""
+    out = [
+        int(box_mask(int(h), int(w), list(b) if b is not None else []).sum()) if h is not None and h > 0 and w is not None and w > 0 else 0
+        for h, w, b in zip(height, width, boxes)
+    ]
+    return pd.Series(out, dtype="int64")
+
+
+@F.pandas_udf(T.BinaryType())
+def painted_pixels(data: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series, boxes: pd.Series) -> pd.Series:
+    """Pixel bytes with the union of the boxes set to 0 in the colour channels (the
+    first min(3, channels)); alpha is kept. Empty input bytes are returned as they
+    are, so callers send only the rasters that have boxes."""
+    out = []
+    for d, h, w, c, b in zip(data, height, width, channels, boxes):
+        if d is None or len(d) == 0 or b is None or len(b) == 0:
+            out.append(d)
+            continue
+        h, w, c = int(h), int(w), int(c)
+        pixels = np.frombuffer(d, dtype=np.uint8).reshape(h, w, c).copy()
+        pixels[box_mask(h, w, list(b)), : min(3, c)] = 0
+        out.append(pixels.tobytes())
+    return pd.Series(out, dtype=object)
 
 
 def redact_rasters(rasters: DataFrame) -> DataFrame:
     """`rasters`: origin, height, width, nChannels, data and boxes array<struct<x1,
     y1,x2,y2>> (may be null or empty). Returns origin, width, height, n_boxes,
-    box_pixels and the redacted data."""
-    boxed = F.coalesce(F.size("boxes"), F.lit(0)) > 0
-    with_boxes = rasters.where(boxed).select("origin", "height", "width", "nChannels", "data", "boxes")
-    without = rasters.where(~boxed).select(
+    box_pixels and the redacted data.
+
+    One pass over the rasters: the pixel bytes of a raster cross into Python only
+    when it has a box (others send empty bytes and keep their data in the JVM), and
+    the covered pixel count needs the raster size only."""
+    boxes = F.coalesce(F.col("boxes"), F.array().cast(T.ArrayType(BOX)))
+    boxed = F.size(boxes) > 0
+    sent = F.when(boxed, F.col("data")).otherwise(F.lit(bytearray()))
+    painted = painted_pixels(sent, F.col("height"), F.col("width"), F.col("nChannels"), boxes)
+    return rasters.select(
         "origin",
         "width",
         "height",
-        F.lit(0).alias("n_boxes"),
-        F.lit(0).cast("long").alias("box_pixels"),
-        "data",
+        F.size(boxes).cast("int").alias("n_boxes"),
+        covered_pixels(F.col("height"), F.col("width"), boxes).alias("box_pixels"),
+        F.when(boxed, painted).otherwise(F.col("data")).alias("data"),
     )
-    return with_boxes.mapInPandas(_redact_batches, REDACTED).unionByName(without)
