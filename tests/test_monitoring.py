@@ -59,3 +59,9 @@ def test_attach_to_pages_spans_ranges(spark):
     assert inner == sorted((k, n, dict(docs)[k]) for k, n in pages if k in dict(docs))
     left = sorted(tuple(r) for r in attach_to_pages(p, d, how="left", range_size=1024).collect())
     assert left == sorted((k, n, dict(docs).get(k)) for k, n in pages)
+    # ranges taken from a separate key frame; a semi join keeps the page rows only
+    wide = p.withColumn("payload", p["page_no"] * 10)
+    semi = attach_to_pages(wide, d.select("doc_key"), how="left_semi", range_size=1024, keys=p)
+    assert sorted(tuple(r) for r in semi.collect()) == sorted((k, n, n * 10) for k, n in pages if k in dict(docs))
+    with pytest.raises(ValueError):
+        attach_to_pages(p, d, how="right")
