@@ -68,25 +68,36 @@ def event_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def event_items(events: DataFrame) -> DataFrame:
+def event_items(events: DataFrame, with_detail: bool = False) -> DataFrame:
     """Work items of an event batch: one row per distinct (bucket, key) of each
     parseable event (bad_id null), and one row per event that cannot be parsed
-    (bucket and key null, bad_id its event_id)."""
+    (bucket and key null, bad_id its event_id). With `with_detail`, a bad event's
+    item also carries the start of its value (or 'null value') as `detail`.
+
+    Every item comes from one pass over the events, so a consumer that needs both
+    keys and bad events reads and parses them once."""
     parsed = parse_events(events)
-    item = "struct<bucket:string,key:string,bad_id:bigint>"
+    item = "struct<bucket:string,key:string,bad_id:bigint,detail:string>"
     named = F.transform(
         _named_keys(F.col("parsed.Records")),
-        lambda p: F.struct(p["bucket"].alias("bucket"), p["key"].alias("key"), F.lit(None).cast("long").alias("bad_id")),
+        lambda p: F.struct(
+            p["bucket"].alias("bucket"),
+            p["key"].alias("key"),
+            F.lit(None).cast("long").alias("bad_id"),
+            F.lit(None).cast("string").alias("detail"),
+        ),
     )
     bad = F.array(
         F.struct(
             F.lit(None).cast("string").alias("bucket"),
             F.lit(None).cast("string").alias("key"),
             F.col("event_id").cast("long").alias("bad_id"),
+            F.coalesce(F.substring("value", 1, 200), F.lit("null value")).alias("detail"),
         )
     )
     items = F.when(F.col("good"), named.cast(f"array<{item}>")).otherwise(bad.cast(f"array<{item}>"))
-    return parsed.select(F.explode(items).alias("i")).select("i.bucket", "i.key", "i.bad_id")
+    cols = ["i.bucket", "i.key", "i.bad_id"] + (["i.detail"] if with_detail else [])
+    return parsed.select(F.explode(items).alias("i")).select(*cols)
 
 
 def bad_events(events: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from blackbar.functions.patterns import FORM_SSN, PREFIXED_SSN
 from blackbar.functions.regex import MASK_CHAR, running_sum, with_matches
 from blackbar.operators.detect import entity_list
 from blackbar.operators.entities import current_entities
-from blackbar.operators.events import bad_events, event_records
+from blackbar.operators.events import event_items, event_records
 from blackbar.operators.files import INVALID_PDF, files_with_keys, page_counts, pdf_validity, valid_pdf_keys
 from blackbar.operators.pages import PAGE_KEY
 from blackbar.operators.sequence import ordered_collect, ordered_concat
@@ -300,34 +300,41 @@ def status_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letter_rows(events: DataFrame, files: DataFrame, counts: DataFrame) -> DataFrame:
-    """Dead-letter rows of a batch of events: unparseable events, and PDF keys that
-    cannot be processed (missing, empty or invalid), and keys of other buckets."""
-    bad = bad_events(events).select(
-        "event_id",
-        F.lit(None).cast("string").alias("doc_key"),
-        F.lit("bad_event").alias("reason"),
-        F.coalesce(F.substring("value", 1, 200), F.lit("null value")).alias("detail"),
+    """Dead-letter rows of a batch of events: unparseable events, PDF keys that
+    cannot be processed (missing, empty or invalid), and keys of other buckets.
+
+    The events are parsed once into work items (see `event_items`); inbox PDF keys
+    meet the per-document file facts and page counts in one left join, and the first
+    matching reason of each item is kept."""
+    items = event_items(events, with_detail=True).distinct()
+    inbox = F.col("bucket") == INBOX_BUCKET
+    pdf_key = F.when(inbox & is_pdf_name(F.col("key")), F.col("key"))
+    j = (
+        items.withColumn("doc_key", pdf_key)
+        .join(file_facts(files), "doc_key", "left")
+        .join(counts.select("doc_key", "n_pages"), "doc_key", "left")
     )
-    records = event_records(events)
-    outcomes = key_outcomes(pdf_event_keys(records), files, counts).where(~F.col("valid"))
-    keys = outcomes.select(
-        F.lit(None).cast("long").alias("event_id"),
-        "doc_key",
-        F.when(F.col("reason") == INVALID_PDF, F.lit(INVALID_PDF)).otherwise(F.col("reason")).alias("reason"),
-        F.concat(F.lit("s3://" + INBOX_BUCKET + "/"), "doc_key").alias("detail"),
+    is_bad = F.col("bad_id").isNotNull()
+    n_pages = F.coalesce(F.col("n_pages"), F.lit(0))
+    reason = (
+        F.when(is_bad, F.lit("bad_event"))
+        .when(F.col("bucket") != INBOX_BUCKET, F.lit("missing"))
+        .when(F.col("doc_key").isNull(), F.lit(None).cast("string"))
+        .when(F.col("length").isNull(), F.lit("missing"))
+        .when(F.col("length") == 0, F.lit("empty"))
+        .when(~F.col("is_pdf") | (n_pages < 1), F.lit(INVALID_PDF))
     )
-    other = (
-        records.where(F.col("bucket") != INBOX_BUCKET)
-        .select("bucket", F.col("key").alias("doc_key"))
-        .distinct()
-        .select(
-            F.lit(None).cast("long").alias("event_id"),
-            "doc_key",
-            F.lit("missing").alias("reason"),
-            F.concat(F.lit("bucket "), F.col("bucket")).alias("detail"),
-        )
+    detail = (
+        F.when(is_bad, F.col("detail"))
+        .when(F.col("bucket") != INBOX_BUCKET, F.concat(F.lit("bucket "), F.col("bucket")))
+        .otherwise(F.concat(F.lit("s3://" + INBOX_BUCKET + "/"), F.col("doc_key")))
+    )
+    return j.where(reason.isNotNull()).select(
+        F.col("bad_id").alias("event_id"),
+        F.when(~is_bad, F.coalesce(F.col("doc_key"), F.col("key"))).alias("doc_key"),
+        reason.alias("reason"),
+        detail.alias("detail"),
     )
-    return bad.unionByName(keys).unionByName(other)
 
 
 def dead_letter(spark: SparkSession, base: str) -> DataFrame:

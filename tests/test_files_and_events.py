@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 import pytest
@@ -115,3 +116,41 @@ def test_event_lateness_equals_python(spark, name):
     for k, (lat, late) in want.items():
         assert got[k][0] == pytest.approx(lat, abs=1e-6)
         assert got[k][1] == late
+
+
+def _bad_event_ids(base: str) -> set[int]:
+    bad = set()
+    for r in brute.table(base, "object_events"):
+        try:
+            parsed = json.loads(r["value"]) if r["value"] is not None else None
+        except ValueError:
+            parsed = None
+        recs = parsed.get("Records") if isinstance(parsed, dict) else None
+        if not isinstance(recs, list) or not recs:
+            bad.add(r["event_id"])
+    return bad
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
+def test_dead_letter_equals_python(spark, name):
+    base = dataset(name)
+    pages = _pages_per_doc(base)
+    files: dict[str, list[dict]] = {}
+    for f in brute.table(base, "doc_files"):
+        if f["path"].startswith(brute.INBOX):
+            files.setdefault(brute.doc_key_of_path(f["path"]), []).append(f)
+    want = [(i, None, "bad_event") for i in _bad_event_ids(base)]
+    named = {(r["bucket"], r["key"]) for r in brute.event_records(base)}
+    for bucket, key in named:
+        if bucket != "scan-inbox":
+            want.append((None, key, "missing"))
+        elif key.lower().endswith(".pdf"):
+            fs = files.get(key)
+            if not fs:
+                want.append((None, key, "missing"))
+            elif max(f["length"] for f in fs) == 0:
+                want.append((None, key, "empty"))
+            elif not any(f["content"].startswith(b"%PDF-") for f in fs) or pages.get(key, 0) < 1:
+                want.append((None, key, "Input PDF is invalid or corrupted"))
+    got = [(r["event_id"], r["doc_key"], r["reason"]) for r in documents.dead_letter(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
