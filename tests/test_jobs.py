@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from blackbar.operators.raster import box_mask, redact_rasters
+from blackbar.operators.raster import box_mask, covered_pixels, redact_rasters
 from blackbar.plans import documents, jobs, ondemand
 from blackbar.sinks import read_current
 from blackbar.streaming import redactor
@@ -40,6 +40,21 @@ def test_box_mask_clips_and_skips_reversed_boxes():
     assert int(m.sum()) == 4 and m[3:5, 0:2].all()
 
 
+def test_covered_pixels_from_sizes(spark):
+    # made-up rasters: overlapping boxes, a box past the edge, no boxes, null boxes
+    # and an undecodable raster (size -1)
+    rows = [
+        (10, 10, [(0, 0, 3, 3), (2, 2, 5, 5)]),
+        (4, 6, [(4, 2, 20, 20)]),
+        (10, 10, []),
+        (10, 10, None),
+        (-1, -1, [(0, 0, 1, 1)]),
+    ]
+    df = spark.createDataFrame(rows, "height int, width int, boxes array<struct<x1:int,y1:int,x2:int,y2:int>>")
+    got = [r[0] for r in df.select(covered_pixels("height", "width", "boxes")).collect()]
+    assert got == [16 + 16 - 4, 2 * 2, 0, 0, 0]
+
+
 def test_raster_redact_on_data(spark):
     base = dataset("sf0.1")
     out = jobs.raster_redact(spark, base).collect()
