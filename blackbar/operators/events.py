@@ -100,6 +100,22 @@ def event_items(events: DataFrame, with_detail: bool = False) -> DataFrame:
     return parsed.select(F.explode(items).alias("i")).select(*cols)
 
 
+def event_key_counts(events: DataFrame) -> DataFrame:
+    """Per distinct (bucket, decoded key), and one row for events naming no key:
+    n_events and n_records of the events whose first named key it is (so each event
+    and each of its records is counted exactly once over all rows), from one pass
+    over the events with map-side partial aggregation."""
+    parsed = parse_events(events)
+    keys = F.when(F.col("good"), _named_keys(F.col("parsed.Records")))
+    n_rec = F.when(F.col("good"), F.size("parsed.Records")).otherwise(F.lit(0))
+    rows = parsed.select(n_rec.alias("n_rec"), F.posexplode_outer(keys).alias("pos", "p"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return rows.groupBy(F.col("p.bucket").alias("bucket"), F.col("p.key").alias("key")).agg(
+        F.count(F.when(first, F.lit(1))).alias("n_events"),
+        F.coalesce(F.sum(F.when(first, F.col("n_rec"))), F.lit(0)).alias("n_records"),
+    )
+
+
 def bad_events(events: DataFrame) -> DataFrame:
     """Events that cannot be processed: event_id, received_at, value."""
     return parse_events(events).where(~F.col("good")).select("event_id", "received_at", "value")

@@ -18,7 +18,7 @@ from blackbar.functions.patterns import FORM_SSN, PREFIXED_SSN
 from blackbar.functions.regex import MASK_CHAR, running_sum, with_matches
 from blackbar.operators.detect import entity_list
 from blackbar.operators.entities import current_entities
-from blackbar.operators.events import event_items, event_records
+from blackbar.operators.events import event_items, event_key_counts, event_records
 from blackbar.operators.files import INVALID_PDF, files_with_keys, page_counts, pdf_validity, valid_pdf_keys
 from blackbar.operators.pages import PAGE_KEY
 from blackbar.operators.sequence import ordered_collect, ordered_concat
@@ -349,46 +349,24 @@ def dead_letter(spark: SparkSession, base: str) -> DataFrame:
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Totals of one batch run of the PDF regex redactor.
 
-    Events, records and processed documents are stacked into one frame of tagged
-    rows and summed in a single aggregation."""
-    events = read_table(spark, base, "object_events")
-    records = event_records(events)
+    The events are parsed once into counts per named key (`event_key_counts`); the
+    inbox PDF keys among them meet the valid documents' totals in one join, and a
+    single global aggregation sums everything."""
+    per_key = event_key_counts(read_table(spark, base, "object_events"))
     totals = _doc_totals(page_facts(spark, base))
-    processed = _valid_keys(spark, base, totals).join(pdf_event_keys(records), "doc_key", "left_semi")
-    cols = ["kind", "key", "length", "n_pages", "n_entities", "n_boxes"]
-
-    def tagged(df: DataFrame, kind: str, **values: Column) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("kind"),
-            *[values.get(c, F.lit(None)).cast("string" if c == "key" else "long").alias(c) for c in cols[1:]],
-        )
-
-    stacked = (
-        tagged(events, "event")
-        .unionByName(tagged(records, "record", key=F.col("key")))
-        .unionByName(
-            tagged(
-                processed,
-                "doc",
-                length=F.col("length"),
-                n_pages=F.col("n_pages"),
-                n_entities=F.col("n_entities"),
-                n_boxes=F.col("n_boxes"),
-            )
-        )
-    )
-
-    def n(kind: str) -> Column:
-        return F.count(F.when(F.col("kind") == kind, F.lit(1))).alias(f"n_{kind}s")
+    processed = _valid_keys(spark, base, totals).select("doc_key", "length", "n_pages", "n_entities", "n_boxes")
+    pdf_key = F.when((F.col("bucket") == INBOX_BUCKET) & is_pdf_name(F.col("key")), F.col("key"))
+    # a key named in two buckets has two rows; only its inbox row can match a document
+    j = per_key.withColumn("doc_key", pdf_key).join(processed, "doc_key", "left")
 
     def total(c: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("kind") == "doc", F.col(c))), F.lit(0)).cast("long")
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
-    return stacked.agg(
-        n("event").alias("n_events"),
-        n("record").alias("n_records"),
-        F.count_distinct(F.when(F.col("kind") == "record", F.col("key"))).alias("n_keys"),
-        n("doc").alias("n_valid"),
+    return j.agg(
+        total("n_events").alias("n_events"),
+        total("n_records").alias("n_records"),
+        F.count_distinct("key").alias("n_keys"),
+        F.count(F.when(F.col("length").isNotNull(), F.lit(1))).alias("n_valid"),
         total("length").alias("input_bytes"),
         total("n_pages").alias("n_pages"),
         total("n_entities").alias("n_entities"),
