@@ -7,9 +7,9 @@ session comes from the platform; the library only reads settings from it.
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (coalescing small
 # shuffle partitions, splitting skewed join partitions), and Arrow for pandas UDFs.
@@ -50,20 +50,34 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in `spark.checkpoint.dir`.
+    """The shared folder named by `spark.checkpoint.dir`, set up for checkpoint() as well.
 
-    Only when the setting is absent (a local run) a fresh folder is made and set.
+    The setting is fixed when the session starts, so a session without it cannot run
+    jobs that keep intermediate tables; a machine-local folder would be missing on
+    the other machines of a cluster.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="blackbar-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError(
+            "spark.checkpoint.dir is not set: start the session with it naming a folder "
+            "that the driver and all executors share"
+        )
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables of one run."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written as Parquet in the shared scratch folder and read back.
+
+    Cuts the lineage: later steps neither recompute `df` nor lose it with an executor,
+    and joins on the result can split skewed partitions, since it carries no partitioning.
+    """
+    path = scratch_path(df.sparkSession, f"stored-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
