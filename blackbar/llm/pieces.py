@@ -27,7 +27,7 @@ from blackbar.llm.vocabulary import SPACE, Vocabulary
 # vocabularies reaches over the edge of such a run, so its ids depend on nothing else.
 # (Superscript digits are word characters to `re`, but pieces join them with punctuation.)
 RUN = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w{SPACE}])+)|{SPACE}+")
-KNOWN_RUNS = 300_000  # twice as many are kept
+KNOWN_RUNS = 200_000  # twice as many are kept
 LONGEST_KNOWN = 40
 
 
@@ -179,6 +179,27 @@ def with_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: st
     return docs.withColumn(to, encode(docs[text]))
 
 
+def with_checked_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`docs` with `ids` as `with_ids` gives them and `round_trip`: whether they decode to the text.
+
+    Both are done in one pass over the texts; `round_trip` is null for a null text.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
+
+    def there_and_back(text: str | None) -> tuple[np.ndarray | None, bool | None]:
+        if text is None:
+            return None, None
+        ids = codec.value.encode(text)
+        return ids, codec.value.decode(ids) == text
+
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(there_and_back, texts), columns=["ids", "round_trip"])
+
+    kept = [c for c in docs.columns if c.lower() not in ("ids", "round_trip")]
+    return docs.withColumn("coded", encode(docs[text])).select(*kept, "coded.ids", "coded.round_trip")
+
+
 def with_text(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", to: str = "text") -> DataFrame:
     """`rows` with the text of each array of ids; null for a null array.
 

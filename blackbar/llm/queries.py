@@ -59,11 +59,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
-    vocabulary = read_vocabulary(default_model())
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = pieces.with_ids(docs, vocabulary)
-    decoded = pieces.with_text(encoded, vocabulary, to="decoded")
-    return decoded.select("doc_id", "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    coded = pieces.with_checked_ids(docs, read_vocabulary(default_model()))
+    return coded.select("doc_id", "ids", "round_trip")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
