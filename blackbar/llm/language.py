@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blackbar.llm.pieces import with_ids
+from blackbar.llm.pieces import encode_texts
 from blackbar.llm.vocabulary import SPACE, Vocabulary
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -169,7 +169,7 @@ def fit_languages(
     pairs = [F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)]
     sample = docs.where(place < F.create_map(*pairs)[F.col("lang")]) if sizes else docs
     counts = (
-        with_ids(sample.select("lang", F.lower("text").alias("text")), vocabulary)
+        encode_texts(sample.withColumn("text", F.lower("text")), vocabulary, keep=["lang"])
         .select("lang", F.explode("ids").alias("id"))
         .groupBy("lang", "id")
         .agg(F.count("*").alias("n"))

@@ -13,13 +13,15 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blackbar.llm.vocabulary import SPACE, Vocabulary
 
@@ -27,6 +29,7 @@ from blackbar.llm.vocabulary import SPACE, Vocabulary
 # vocabularies reaches over the edge of such a run, so its ids depend on nothing else.
 # (Superscript digits are word characters to `re`, but pieces join them with punctuation.)
 RUN = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w{SPACE}])+)|{SPACE}+")
+ROWS_AT_ONCE = 256
 KNOWN_RUNS = 200_000  # twice as many are kept
 LONGEST_KNOWN = 40
 
@@ -168,36 +171,34 @@ class PieceCodec:
         return self.letters[at].tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
-def with_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "ids") -> DataFrame:
-    """`docs` with the ids of each whole text as array<int>; null for a null text."""
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(codec.value.encode, na_action="ignore")
-
-    return docs.withColumn(to, encode(docs[text]))
-
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], text: str = "text", check: bool = False
+) -> DataFrame:
+    """The columns `keep` of `docs` and the ids of each whole text as `ids` (array<int>).
 
-def with_checked_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """`docs` with `ids` as `with_ids` gives them and `round_trip`: whether they decode to the text.
-
-    Both are done in one pass over the texts; `round_trip` is null for a null text.
+    With `check`, `round_trip` says whether the ids decode to the text. Both are null for a null text;
+    columns of these names in `keep` are replaced. Texts are handled a few at a time, so that the ids
+    of a whole batch are never in memory at once.
     """
     codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
-
-    def there_and_back(text: str | None) -> tuple[np.ndarray | None, bool | None]:
-        if text is None:
-            return None, None
-        ids = codec.value.encode(text)
-        return ids, codec.value.decode(ids) == text
-
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(there_and_back, texts), columns=["ids", "round_trip"])
-
-    kept = [c for c in docs.columns if c.lower() not in ("ids", "round_trip")]
-    return docs.withColumn("coded", encode(docs[text])).select(*kept, "coded.ids", "coded.round_trip")
+    keep = [c for c in keep if c.lower() not in ("ids", "round_trip")]
+    rows = docs.select(*keep, docs[text].alias("text to encode"))
+    schema = StructType(rows.schema.fields[:-1]).add("ids", "array<int>")
+    if check:
+        schema = schema.add("round_trip", "boolean")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = part.column(len(keep)).to_pylist()
+                ids = [None if t is None else codec.value.encode(t) for t in texts]
+                columns = [*part.columns[:-1], pa.array(ids, pa.list_(pa.int32()))]
+                if check:
+                    columns.append(pa.array([None if t is None else codec.value.decode(i) == t for t, i in zip(texts, ids)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(encode, schema)
 
 
 def with_text(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", to: str = "text") -> DataFrame:

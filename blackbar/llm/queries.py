@@ -59,9 +59,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = pieces.with_checked_ids(docs, read_vocabulary(default_model()))
-    return coded.select("doc_id", "ids", "round_trip")
+    docs = read_table(spark, folder, "documents")
+    return pieces.encode_texts(docs, read_vocabulary(default_model()), keep=["doc_id"], check=True)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

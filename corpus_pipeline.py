@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of each document: doc_id, source, ids."""
-    return pieces.with_ids(docs, read_vocabulary(default_model())).select("doc_id", "source", "ids")
+    return pieces.encode_texts(docs, read_vocabulary(default_model()), keep=["doc_id", "source"])
 
 
 STAGES = [
