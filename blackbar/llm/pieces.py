@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from blackbar.llm.vocabulary import SPACE, Vocabulary
 
@@ -183,7 +183,7 @@ def encode_texts(
     codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
     keep = [c for c in keep if c.lower() not in ("ids", "round_trip")]
     rows = docs.select(*keep, docs[text].alias("text to encode"))
-    schema = StructType(rows.schema.fields[:-1]).add("ids", "array<int>")
+    schema = StructType(rows.schema.fields[:-1]).add("ids", ArrayType(IntegerType()))
     if check:
         schema = schema.add("round_trip", "boolean")
 
