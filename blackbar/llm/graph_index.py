@@ -115,6 +115,8 @@ def _point_back(points: np.ndarray, edges: np.ndarray, own: np.ndarray, relax: f
     """Let the new neighbours of `own` point back, pruning those that then have too many."""
     source, target = np.repeat(own, edges.shape[1]), edges[own].ravel()
     source, target = source[target >= 0], target[target >= 0]
+    if not len(target):
+        return
     order = np.argsort(target, kind="stable")
     source, target = source[order], target[order]
     ends, first, count = np.unique(target, return_index=True, return_counts=True)

@@ -148,7 +148,7 @@ def _links(fingerprints: DataFrame, near: int) -> DataFrame:
     n = fingerprints.count()
     sample = fingerprints.where(F.pmod(F.xxhash64("bits"), F.lit(max(1, n))) < SAMPLE).select("bits").limit(2 * SAMPLE)
     points = np.sort(sample.toPandas()["bits"].to_numpy(np.int64)).view(np.uint64)
-    tree, shards = plan_shards(points, -(-n // SHARD_ROWS), near)
+    tree, shards = plan_shards(points, max(1, -(-n // SHARD_ROWS)), near)
     shared = spark.sparkContext.broadcast(tree)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
