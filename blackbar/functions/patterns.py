@@ -48,7 +48,7 @@ class SsnPattern:
 
     name: str
     python_pattern: str
-    prefilter: str | None = FOUR_DIGITS
+    prefilter: str | None = None
     entity_type: str = "SSN"
     java_pattern: str = field(init=False)
 
@@ -56,20 +56,20 @@ class SsnPattern:
         object.__setattr__(self, "java_pattern", to_java(self.python_pattern))
 
 
-PREFIXED_SSN = SsnPattern("prefixed", PREFIXED)
-FORM_SSN = SsnPattern("form", FORM)
+PREFIXED_SSN = SsnPattern("prefixed", PREFIXED, FOUR_DIGITS)
+FORM_SSN = SsnPattern("form", FORM, FOUR_DIGITS)
 
 ACTIVE = {p.name: p for p in (PREFIXED_SSN, FORM_SSN)}
 
 VARIANTS = {
     p.name: p
     for p in (
-        SsnPattern("prefixed_strict_boundaries", PREFIXED_STRICT_BOUNDARIES),
-        SsnPattern("prefixed_independent_separators", PREFIXED_INDEPENDENT_SEPARATORS),
-        SsnPattern("strict_area_same_separator", STRICT_AREA_SAME_SEPARATOR),
-        SsnPattern("optional_prefix_same_separator", OPTIONAL_PREFIX_SAME_SEPARATOR),
-        SsnPattern("optional_prefix_free_separator", OPTIONAL_PREFIX_FREE_SEPARATOR),
-        SsnPattern("form_spaced", FORM_SPACED),
+        SsnPattern("prefixed_strict_boundaries", PREFIXED_STRICT_BOUNDARIES, FOUR_DIGITS),
+        SsnPattern("prefixed_independent_separators", PREFIXED_INDEPENDENT_SEPARATORS, FOUR_DIGITS),
+        SsnPattern("strict_area_same_separator", STRICT_AREA_SAME_SEPARATOR, FOUR_DIGITS),
+        SsnPattern("optional_prefix_same_separator", OPTIONAL_PREFIX_SAME_SEPARATOR, FOUR_DIGITS),
+        SsnPattern("optional_prefix_free_separator", OPTIONAL_PREFIX_FREE_SEPARATOR, FOUR_DIGITS),
+        SsnPattern("form_spaced", FORM_SPACED, FOUR_DIGITS),
     )
 }
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from blackbar.functions.keys import unquote
 from blackbar.schemas import EVENT_VALUE
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
 
 def parse_events(events: DataFrame) -> DataFrame:
     """Add `parsed` (the event JSON under a declared schema) and `good`, true when the
     value is JSON with at least one record. Values that are null, not JSON, or carry
     no record are the dead-letter events."""
-    parsed = F.from_json(F.col("value"), EVENT_VALUE, _JSON_OPTIONS)
+    # Read as the only element of an array: text or a second value after the event is an error.
+    values = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ArrayType(EVENT_VALUE), _JSON_OPTIONS)
+    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
     return events.withColumn("parsed", parsed).withColumn(
         "good",
         F.col("value").isNotNull()
@@ -72,7 +75,7 @@ def event_items(events: DataFrame, with_detail: bool = False) -> DataFrame:
     """Work items of an event batch: one row per distinct (bucket, key) of each
     parseable event (bad_id null), and one row per event that cannot be parsed
     (bucket and key null, bad_id its event_id). With `with_detail`, a bad event's
-    item also carries the start of its value (or 'null value') as `detail`.
+    item also carries its value (or 'null value') as `detail`.
 
     Every item comes from one pass over the events, so a consumer that needs both
     keys and bad events reads and parses them once."""
@@ -92,7 +95,7 @@ def event_items(events: DataFrame, with_detail: bool = False) -> DataFrame:
             F.lit(None).cast("string").alias("bucket"),
             F.lit(None).cast("string").alias("key"),
             F.col("event_id").cast("long").alias("bad_id"),
-            F.coalesce(F.substring("value", 1, 200), F.lit("null value")).alias("detail"),
+            F.coalesce("value", F.lit("null value")).alias("detail"),
         )
     )
     items = F.when(F.col("good"), named.cast(f"array<{item}>")).otherwise(bad.cast(f"array<{item}>"))

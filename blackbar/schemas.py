@@ -138,7 +138,6 @@ EVENT_RECORD = T.StructType(
                         T.StructType(
                             [
                                 T.StructField("key", T.StringType()),
-                                T.StructField("size", T.LongType()),
                                 T.StructField("sequencer", T.StringType()),
                             ]
                         ),

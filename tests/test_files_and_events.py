@@ -154,3 +154,23 @@ def test_dead_letter_equals_python(spark, name):
                 want.append((None, key, "Input PDF is invalid or corrupted"))
     got = [(r["event_id"], r["doc_key"], r["reason"]) for r in documents.dead_letter(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_events_are_json_exactly(spark):
+    import json
+
+    from blackbar.operators.events import parse_events
+
+    # made-up event values, most of them deliberately broken
+    event = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"k","size":%s}}}]}'
+    one = event % "1"
+    values = [one, event % '"12"', event % "12.5", one + "\n", one + " x", one + one, one + "," + one, one.replace('"', "'"), "", "{}", one[:-4]]
+
+    def usable(value: str) -> bool:
+        try:
+            return bool(json.loads(value).get("Records"))
+        except ValueError:
+            return False
+
+    rows = spark.createDataFrame(list(enumerate(values)), "event_id long, value string")
+    assert [r["good"] for r in parse_events(rows).orderBy("event_id").collect()] == [usable(v) for v in values]

@@ -122,13 +122,38 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001):
     batch = jobs.redact_pdf_regex_job(spark, sf001).select("doc_key", "status_code", "n_entities", "n_boxes", "alerted")
     streamed = redactor.final_status(spark, out).select(*batch.columns)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
-    alerts = spark.read.parquet(os.path.join(out, "alerts"))
+    alerts = redactor.final_alerts(spark, out)
     assert alerts.count() == alerts.select("doc_key").distinct().count() == batch.where("alerted").count()
     dl = redactor.final_dead_letter(spark, out)
     want = documents.dead_letter(spark, sf001).select("event_id", "doc_key", "reason")
     assert sorted(tuple(r) for r in dl.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_stream_processes_a_document_that_arrives_after_its_first_event(spark, sf001):
+    key = jobs.redact_pdf_regex_job(spark, sf001).where("alerted").first()["doc_key"]
+    base = tempfile.mkdtemp(prefix="blackbar-late-")
+    src, out = os.path.join(base, "events"), os.path.join(base, "out")
+    os.makedirs(src)
+    os.symlink(os.path.join(sf001, "ocr_pages.parquet"), os.path.join(base, "ocr_pages.parquet"))
+    named = {r["event_id"] for r in brute.event_records(sf001) if r["key"] == key}
+    events = pq.read_table(os.path.join(sf001, "object_events.parquet"))
+    event = events.filter([v in named for v in events.column("event_id").to_pylist()]).slice(0, 1)
+    files = pq.read_table(os.path.join(sf001, "doc_files.parquet"))
+    pq.write_table(files.slice(0, 0), os.path.join(base, "doc_files.parquet"))
+    pq.write_table(event, os.path.join(src, "a.parquet"))
+    redactor.redactor_stream(spark, base, src, out)
+    first = {r["doc_key"]: r["status_code"] for r in redactor.final_status(spark, out).collect()}
+    assert first[key] == 500 and redactor.final_alerts(spark, out).isEmpty()
+    assert key in {r["doc_key"] for r in redactor.final_dead_letter(spark, out).collect()}
+    pq.write_table(files, os.path.join(base, "doc_files.parquet"))
+    pq.write_table(event, os.path.join(src, "b.parquet"))
+    redactor.redactor_stream(spark, base, src, out)
+    second = {r["doc_key"]: r["status_code"] for r in redactor.final_status(spark, out).collect()}
+    assert second[key] == 200
+    assert key in {r["doc_key"] for r in redactor.final_alerts(spark, out).collect()}
+    assert key not in {r["doc_key"] for r in redactor.final_dead_letter(spark, out).collect()}
+
+
 def test_dedup_stream_counts_deliveries(spark, sf001):
     work = tempfile.mkdtemp(prefix="blackbar-dedup-")
     src = os.path.join(work, "events")
