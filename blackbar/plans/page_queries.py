@@ -163,7 +163,7 @@ def _touched(spark: SparkSession, base: str, detector: str = "prefixed") -> Data
 
 def entity_word_join(spark: SparkSession, base: str) -> DataFrame:
     """Each prefixed SSN match joined to the word holding its first character."""
-    t = _touched(spark, base).select(*PAGE_KEY, F.explode("t").alias("x"))
+    t = _touched(spark, base).select(*PAGE_KEY, F.explode_outer("t").alias("x")).where("x is not null")
     return t.where(F.col("x.first").isNotNull()).select(
         *PAGE_KEY,
         F.col("x.begin").alias("begin"),
@@ -176,7 +176,7 @@ def entity_word_join(spark: SparkSession, base: str) -> DataFrame:
 
 def entity_word_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Each prefixed SSN match joined to every word it overlaps."""
-    t = _touched(spark, base).select(*PAGE_KEY, F.explode("t").alias("x"))
+    t = _touched(spark, base).select(*PAGE_KEY, F.explode_outer("t").alias("x")).where("x is not null")
     return t.select(*PAGE_KEY, F.col("x.begin").alias("begin"), F.explode("x.words").alias("w")).select(
         *PAGE_KEY,
         "begin",
@@ -235,7 +235,7 @@ def mask_text(spark: SparkSession, base: str, detector: str = "prefixed") -> Dat
 def unredacted_entities(spark: SparkSession, base: str) -> DataFrame:
     """Prefixed matches spanning more than one word: what blacking out only the
     word holding the begin leaves visible."""
-    t = _touched(spark, base).select(*PAGE_KEY, F.explode("t").alias("x"))
+    t = _touched(spark, base).select(*PAGE_KEY, F.explode_outer("t").alias("x")).where("x is not null")
     staged = t.select(*PAGE_KEY, "x", F.size("x.words").cast("int").alias("n_words")).where(F.col("n_words") > 1)
     first = F.col("x.first")
     hidden = F.when(first.isNotNull(), first["start"] + first["length"] - F.col("x.begin")).otherwise(F.lit(0))
