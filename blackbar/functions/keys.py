@@ -42,15 +42,6 @@ def doc_key_from_path(path: Column, prefix: str = INBOX_PREFIX) -> Column:
     return unquote(strip_prefix(path, prefix), plus=False)
 
 
-def inbox_path(key: Column) -> Column:
-    """Stored path of a decoded key in the inbox (segments percent-encoded, '/' kept)."""
-    encoded = F.array_join(
-        F.transform(F.split(key, "/", -1), lambda s: F.replace(F.url_encode(s), F.lit("+"), F.lit("%20"))),
-        "/",
-    )
-    return F.concat(F.lit(INBOX_PREFIX), encoded)
-
-
 def extension(name: Column) -> Column:
     """Text after the last '.' of the last '/'-segment, lower-cased; null if none."""
     last = F.substring_index(name, "/", -1)

@@ -91,10 +91,13 @@ def _hits(text: Column, p: SsnPattern) -> Column:
     return F.coalesce(hits, F.array().cast("array<string>"))
 
 
-def running_sum(values: Column) -> Column:
-    """Inclusive running sum of an int array. Linear in the array for the short
-    arrays it is used on (matches of one text)."""
-    acc0 = F.struct(F.lit(0).alias("s"), F.array().cast("array<int>").alias("out"))
+_STRETCH = 64  # elements summed together in `running_sum`
+
+
+def _sums_from(values: Column, start: Column) -> Column:
+    """Inclusive running sum from `start`. Each step copies the sums so far, so this is
+    for short arrays."""
+    acc0 = F.struct(start.alias("s"), F.array().cast("array<int>").alias("out"))
     return F.aggregate(
         values,
         acc0,
@@ -105,6 +108,25 @@ def running_sum(values: Column) -> Column:
     )
 
 
+def running_sum(values: Column) -> Column:
+    """Inclusive running sum of an int array.
+
+    Sums run inside stretches of `_STRETCH` elements, then over the stretches' totals,
+    so a text with very many matches does not copy its whole array at each of them."""
+
+    def summed(v: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(_STRETCH)), lambda i: i <= F.size(v))
+        parts = F.transform(starts, lambda i: _sums_from(F.slice(v, i, _STRETCH), F.lit(0)))
+        ends = F.transform(parts, lambda p: F.element_at(p, -1))
+        before = F.concat(F.array(F.lit(0)), _sums_from(ends, F.lit(0)))
+        return F.flatten(
+            F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda p, b: F.transform(p, lambda x: x + b))
+        )
+
+    # the one-element array binds `values`, so that it is computed once
+    return F.transform(F.array(values), summed)[0]
+
+
 def with_matches(df: DataFrame, text_col: str, p: SsnPattern, out_col: str) -> DataFrame:
     """Add `out_col`: array<struct<begin:int,end:int,text:string>> of the matches of
     `p` in `text_col`, in begin order, with code-point offsets (end exclusive).
@@ -130,33 +152,27 @@ def with_matches(df: DataFrame, text_col: str, p: SsnPattern, out_col: str) -> D
     return staged.withColumn(out_col, matches).drop(hits_c, ends_c)
 
 
-def with_masked(df: DataFrame, text_col: str, p: SsnPattern, out_col: str, count_col: str) -> DataFrame:
-    """Add `out_col`, the text with every code point inside a match of `p` replaced by
-    U+2588 (so the length is kept), and `count_col`, the number of matches.
-
-    Null text stays null with count 0.
-    """
-    text = F.col(text_col)
-    hits_c = f"__{out_col}_hits"
-    staged = df.withColumn(hits_c, _hits(text, p))
-    hits = F.col(hits_c)
+def masked_matches(text_col: str, p: SsnPattern, matches_col: str) -> Column:
+    """The text with every code point inside one of its matches (as `with_matches` found
+    them) replaced by U+2588, so the length is kept."""
+    text, matches = F.col(text_col), F.col(matches_col)
     pieces = F.split(text, p.java_pattern, -1)
-    masked = F.array_join(
-        F.zip_with(
-            pieces,
-            hits,
-            lambda g, h: F.concat(
-                F.coalesce(g, F.lit("")),
-                F.repeat(F.lit(MASK_CHAR), F.coalesce(F.length(h), F.lit(0))),
-            ),
+    masked = F.zip_with(
+        pieces,
+        matches,
+        lambda g, m: F.concat(
+            F.coalesce(g, F.lit("")), F.repeat(F.lit(MASK_CHAR), F.coalesce(m["end"] - m["begin"], F.lit(0)))
         ),
-        "",
-    )
-    return (
-        staged.withColumn(out_col, F.when(F.size(hits) > 0, masked).otherwise(text))
-        .withColumn(count_col, F.size(hits).cast("int"))
-        .drop(hits_c)
     )
+    return F.when(F.size(matches) > 0, F.array_join(masked, "")).otherwise(text)
+
+
+def with_masked(df: DataFrame, text_col: str, p: SsnPattern, out_col: str, count_col: str) -> DataFrame:
+    """Add `out_col`, the masked text, and `count_col`, the number of matches. Null text
+    stays null with count 0."""
+    m = f"__{out_col}_m"
+    found = with_matches(df, text_col, p, m)
+    return found.withColumns({out_col: masked_matches(text_col, p, m), count_col: F.size(m).cast("int")}).drop(m)
 
 
 def digits_ascii(s: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blackbar.functions.keys import doc_key_from_path, extension, is_pdf_name, magic
+from blackbar.functions.keys import doc_key_from_path, is_pdf_name, magic
 
 INVALID_PDF = "Input PDF is invalid or corrupted"
 
@@ -81,7 +81,3 @@ def valid_pdf_keys(files: DataFrame, counts: DataFrame) -> DataFrame:
     doc_key, length, modificationTime and every column of `counts`, from a single
     one-to-one join, so the page side is computed once whatever it carries."""
     return pdf_file_keys(files).join(counts.where(F.col("n_pages") >= 1), "doc_key", "inner")
-
-
-def file_extension(path_col: str = "path") -> F.Column:
-    return extension(F.col(path_col))

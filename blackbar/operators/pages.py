@@ -6,9 +6,9 @@ followed by a re-run, or exact repeats); the current row is the one with the lat
 (doc_key, page_no), never by doc_key alone, so a document holding a large share of
 all pages still spreads over every task.
 
-Everything after that runs inside the page row: the WORD blocks become an array of
-words, the page text is their `array_join`, and offsets come from a running sum over
-that array. No per-word shuffle or sort is needed.
+Everything else runs inside the page row: the WORD blocks become an array of words and
+the page text is their `array_join`. Matches are found before the shuffle, which then
+carries them instead of the text.
 """
 
 from __future__ import annotations
@@ -19,20 +19,27 @@ from pyspark.sql import functions as F
 PAGE_KEY = ["doc_key", "page_no"]
 
 
-def latest_rows(df: DataFrame, key: list[str], order_col: str, tie_cols: list[str]) -> DataFrame:
-    """One row per `key`: the latest by `order_col`.
-
-    Rows that tie on `order_col` are broken by a hash of `tie_cols`, so every query
-    that resolves the same table picks the same row. One hash shuffle on `key`.
+def latest_rows(df: DataFrame, key: list[str], order_col: str, ties: list[Column]) -> DataFrame:
+    """One row per `key`: the latest by `order_col`, the highest by `ties` among equals,
+    so every query that resolves the same table picks the same row. One hash shuffle on
+    `key`, which carries only the columns used later.
     """
-    tie = F.xxhash64(*tie_cols) if tie_cols else F.lit(0)
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last(), tie.desc())
+    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last(), *[t.desc() for t in ties])
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def delivery_ties() -> list[Column]:
+    """Order of OCR rows with the same time: by block types, texts and page size, and only
+    then by word boxes. A read without the boxes thus picks a row with the same text."""
+    return [F.xxhash64("Blocks.BlockType", "Blocks.Text", "width", "height"), F.xxhash64("Blocks")]
+
+
 def current_pages(ocr: DataFrame) -> DataFrame:
-    """The current ocr_pages row of every (doc_key, page_no)."""
-    return latest_rows(ocr, PAGE_KEY, "ocr_at", ["Blocks", "width", "height"])
+    """The current ocr_pages row of every (doc_key, page_no).
+
+    Whatever is derived from a page (matches, flags, counts) is best added to `ocr`
+    before: the shuffle then carries the results instead of the OCR response."""
+    return latest_rows(ocr, PAGE_KEY, "ocr_at", delivery_ties())
 
 
 def current_page_keys(ocr: DataFrame) -> DataFrame:
@@ -45,7 +52,11 @@ def current_page_keys(ocr: DataFrame) -> DataFrame:
     return ocr.groupBy(*PAGE_KEY).agg(F.max("ocr_at").alias("ocr_at"))
 
 
-def _word(b: Column) -> Column:
+def _word_text(b: Column) -> Column:
+    return F.struct(b["Text"].alias("text"))
+
+
+def _word_with_box(b: Column) -> Column:
     box = b["Geometry"]["BoundingBox"]
     return F.struct(
         b["Text"].alias("text"),
@@ -56,9 +67,9 @@ def _word(b: Column) -> Column:
     )
 
 
-def words_of(blocks: Column) -> Column:
-    """WORD blocks in array order as array<struct<text,left,top,box_width,box_height>>."""
-    return F.transform(F.filter(blocks, lambda b: b["BlockType"] == "WORD"), _word)
+def words_of(blocks: Column, boxes: bool) -> Column:
+    """WORD blocks in array order as array<struct<text[,left,top,box_width,box_height]>>."""
+    return F.transform(F.filter(blocks, lambda b: b["BlockType"] == "WORD"), _word_with_box if boxes else _word_text)
 
 
 def _word_texts(blocks: Column) -> Column:
@@ -73,8 +84,9 @@ def with_page_text(pages: DataFrame) -> DataFrame:
     find the words a match touches). Text and skeleton are read straight from the
     blocks; columns a query does not use are pruned."""
     blocks = F.col("Blocks")
+    boxes = "Geometry" in pages.schema["Blocks"].dataType.elementType.fieldNames()
     return (
-        pages.withColumn("words", F.coalesce(words_of(blocks), F.array()))
+        pages.withColumn("words", F.coalesce(words_of(blocks, boxes), F.array()))
         .withColumn("text", F.coalesce(F.array_join(_word_texts(blocks), " "), F.lit("")))
         .withColumn(
             "skel",
@@ -86,15 +98,6 @@ def with_page_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_texts(ocr: DataFrame) -> DataFrame:
-    """Current pages with width, height, ocr_at, `words` and `text`.
-
-    Words and text are computed before the shuffle, so the exchange carries the small
-    word array instead of every block; Blocks is dropped unless a caller keeps it.
-    """
-    return current_pages(with_page_text(ocr))
-
-
 def exploded_word_spans(pages: DataFrame) -> DataFrame:
     """One row per word of every page: doc_key, page_no, pos, text, start, length.
 

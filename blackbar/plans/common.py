@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blackbar.functions.patterns import FORM_SSN, PREFIXED_SSN, SsnPattern
 from blackbar.functions.regex import with_matches
-from blackbar.operators.pages import current_page_keys, page_texts
+from blackbar.operators.pages import current_page_keys, current_pages, with_page_text
+from blackbar.schemas import OCR_TEXTS
 from blackbar.sources import read_table
 
 
-def ocr(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "ocr_pages")
+def ocr(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
+    """OCR responses as delivered; without `boxes` the word boxes are not read."""
+    return read_table(spark, base, "ocr_pages", None if boxes else OCR_TEXTS)
 
 
-def pages(spark: SparkSession, base: str) -> DataFrame:
+def deliveries(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
+    """OCR responses as delivered, with `words`, `text` and `skel`."""
+    return with_page_text(ocr(spark, base, boxes))
+
+
+def pages(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
     """Current pages with doc_key, page_no, width, height, ocr_at, Blocks, words, text."""
-    return page_texts(ocr(spark, base))
+    return current_pages(deliveries(spark, base, boxes))
 
 
 def page_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -25,13 +32,13 @@ def page_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def matched_pages(
-    spark: SparkSession, base: str, patterns: tuple[SsnPattern, ...] = (PREFIXED_SSN,)
+    spark: SparkSession, base: str, patterns: tuple[SsnPattern, ...] = (PREFIXED_SSN,), boxes: bool = False
 ) -> DataFrame:
     """Current pages with one match column per pattern, named `m_<pattern name>`."""
-    df = pages(spark, base)
+    df = deliveries(spark, base, boxes)
     for p in patterns:
         df = with_matches(df, "text", p, f"m_{p.name}")
-    return df
+    return current_pages(df)
 
 
 PATTERNS = {"prefixed": PREFIXED_SSN, "form": FORM_SSN}

@@ -20,7 +20,7 @@ from blackbar.operators.detect import entity_list
 from blackbar.operators.entities import current_entities
 from blackbar.operators.events import event_items, event_key_counts, event_records
 from blackbar.operators.files import INVALID_PDF, files_with_keys, page_counts, pdf_validity, valid_pdf_keys
-from blackbar.operators.pages import PAGE_KEY
+from blackbar.operators.pages import PAGE_KEY, current_pages
 from blackbar.operators.sequence import ordered_collect, ordered_concat
 from blackbar.operators.spans import distinct_words, with_each, with_touched
 from blackbar.plans import common
@@ -33,15 +33,12 @@ MISSING_FILE = "Input PDF not found"
 _JSON = {"ignoreNullFields": "false"}
 
 
-def page_facts(spark: SparkSession, base: str, with_form: bool = False) -> DataFrame:
+def page_facts(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
     """Current pages with prefixed matches `m`, touched words `t` and per-page counts:
     n_entities, n_boxes (distinct begin words), n_boxes_overlap, text_page."""
-    df = common.pages(spark, base)
-    df = with_matches(df, "text", PREFIXED_SSN, "m")
-    if with_form:
-        df = with_matches(df, "text", FORM_SSN, "m_form")
+    df = with_matches(common.deliveries(spark, base, boxes), "text", PREFIXED_SSN, "m")
     df = with_touched(df, "m", "t")
-    return (
+    return current_pages(
         df.withColumn("n_entities", F.size("m").cast("int"))
         .withColumn("n_boxes", F.size(distinct_words("t", "begin_word")).cast("int"))
         .withColumn("n_boxes_overlap", F.size(distinct_words("t", "overlap")).cast("int"))
@@ -57,8 +54,8 @@ def _valid_keys(spark: SparkSession, base: str, counts: DataFrame) -> DataFrame:
 
 def document_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Pages of each document in page order with per-page prefixed-SSN counts."""
-    p = with_matches(common.pages(spark, base).select(*PAGE_KEY, "text"), "text", PREFIXED_SSN, "m")
-    per_page = p.select("doc_key", "page_no", F.size("m").cast("int").alias("entity_counts"))
+    p = common.matched_pages(spark, base)
+    per_page = p.select("doc_key", "page_no", F.size("m_prefixed").cast("int").alias("entity_counts"))
     rolled = ordered_collect(per_page, "doc_key", "page_no", ["page_no", "entity_counts"])
     return rolled.select("doc_key", F.col("n").alias("n_pages"), F.col("page_no").alias("page_nos"), "entity_counts")
 
@@ -149,8 +146,8 @@ def _sidecar(spark: SparkSession, base: str, page_json: DataFrame, suffix: str)
 
 def pii_sidecar(spark: SparkSession, base: str) -> DataFrame:
     """Per valid PDF, the JSON list of per-page prefixed-detector responses."""
-    p = with_matches(common.pages(spark, base).select(*PAGE_KEY, "text"), "text", PREFIXED_SSN, "m")
-    page_json = p.select(*PAGE_KEY, F.to_json(F.struct(entity_list("m", with_text=False).alias("Entities")), _JSON).alias("j"))
+    p = common.matched_pages(spark, base)
+    page_json = p.select(*PAGE_KEY, F.to_json(F.struct(entity_list("m_prefixed", with_text=False).alias("Entities")), _JSON).alias("j"))
     return _sidecar(spark, base, page_json, "_pii.json")
 
 
@@ -160,7 +157,7 @@ def _blocks_or_empty(blocks: Column, dtype) -> Column:
 
 def ocr_sidecar(spark: SparkSession, base: str) -> DataFrame:
     """Per valid PDF, the JSON list of its pages' OCR responses, unredacted."""
-    p = common.pages(spark, base)
+    p = current_pages(common.ocr(spark, base, boxes=True))
     dtype = p.schema["Blocks"].dataType
     page_json = p.select(
         *PAGE_KEY, F.to_json(F.struct(_blocks_or_empty(F.col("Blocks"), dtype).alias("Blocks")), _JSON).alias("j")
@@ -170,7 +167,7 @@ def ocr_sidecar(spark: SparkSession, base: str) -> DataFrame:
 
 def masked_blocks(df: DataFrame, covered_col: str) -> Column:
     """Blocks with the text of covered words masked (U+2588 per code point), and the
-    same code points masked in the LINE blocks holding them.
+    same code points masked in the LINE blocks holding them; all blocks keep their place.
 
     Words are numbered in block order among WORD blocks; lines are placed on the page
     text by their running offsets (a LINE's text is its words joined by spaces), and
@@ -179,44 +176,37 @@ def masked_blocks(df: DataFrame, covered_col: str) -> Column:
     blocks = F.coalesce(F.col("Blocks"), F.array().cast(df.schema["Blocks"].dataType))
     covered = F.col(covered_col)
     words = F.filter(blocks, lambda b: b["BlockType"] == "WORD")
-    others = F.filter(blocks, lambda b: b["BlockType"] != "WORD")
 
     def mask_word(pair: Column, i: Column) -> Column:
-        b = pair["x"]
-        hit = F.array_contains(pair["v"], i)
-        return b.withField(
-            "Text", F.when(hit, F.repeat(F.lit(MASK_CHAR), F.coalesce(F.length(b["Text"]), F.lit(0)))).otherwise(b["Text"])
-        )
+        text = F.coalesce(pair["x"]["Text"], F.lit(""))
+        return F.when(F.array_contains(pair["v"], i), F.repeat(F.lit(MASK_CHAR), F.length(text))).otherwise(text)
 
     masked_words = F.transform(with_each(words, covered), mask_word)
-    masked_text = F.array_join(F.transform(masked_words, lambda b: F.coalesce(b["Text"], F.lit(""))), " ")
+    word_numbers = running_sum(F.transform(blocks, lambda b: F.when(b["BlockType"] == "WORD", 1).otherwise(0)))
     line_ends = running_sum(
-        F.transform(others, lambda b: F.when(b["BlockType"] == "LINE", F.coalesce(F.length(b["Text"]), F.lit(0)) + 1).otherwise(0))
+        F.transform(blocks, lambda b: F.when(b["BlockType"] == "LINE", F.coalesce(F.length(b["Text"]), F.lit(0)) + 1).otherwise(0))
     )
-    ctx = F.struct(F.col("text").alias("t"), masked_text.alias("mt"), (F.size(covered) > 0).alias("any"))
+    places = F.zip_with(word_numbers, line_ends, lambda w, e: F.struct(w.alias("word"), e.alias("end")))
+    placed = F.zip_with(blocks, places, lambda b, p: F.struct(b.alias("b"), p["word"].alias("word"), p["end"].alias("end")))
+    page = F.struct(F.col("text").alias("t"), masked_words.alias("words"), F.array_join(masked_words, " ").alias("mt"))
 
-    def mask_line(pair: Column) -> Column:
-        b, v = pair["x"]["b"], pair["v"]
-        length = F.coalesce(F.length(b["Text"]), F.lit(0))
+    def mask_block(pair: Column) -> Column:
+        b, page = pair["x"]["b"], pair["v"]
+        length = F.length(b["Text"])
         start = pair["x"]["end"] - length - 1
-        aligned = F.substring(v["t"], start + 1, length) == b["Text"]
-        new_text = (
-            F.when(aligned, F.substring(v["mt"], start + 1, length))
-            .when(v["any"], F.repeat(F.lit(MASK_CHAR), length))
-            .otherwise(b["Text"])
+        line = F.when(F.substring(page["t"], start + 1, length) == b["Text"], F.substring(page["mt"], start + 1, length)).otherwise(
+            F.repeat(F.lit(MASK_CHAR), length)
         )
-        return F.when(b["BlockType"] == "LINE", b.withField("Text", new_text)).otherwise(b)
+        text = F.when(b["BlockType"] == "WORD", F.get(page["words"], pair["x"]["word"] - 1)).when(b["BlockType"] == "LINE", line)
+        return b.withField("Text", F.when(b["Text"].isNotNull(), F.coalesce(text, b["Text"])))
 
-    lines_with_ends = F.zip_with(others, line_ends, lambda b, e: F.struct(b.alias("b"), e.alias("end")))
-    masked_others = F.transform(with_each(lines_with_ends, ctx), mask_line)
-    return F.concat(masked_others, masked_words)
+    return F.when(F.size(covered) > 0, F.transform(with_each(placed, page), mask_block)).otherwise(blocks)
 
 
 def ocr_sidecar_masked(spark: SparkSession, base: str) -> DataFrame:
     """OCR sidecar with every word overlapping a prefixed SSN match masked, in its
     WORD block and in the LINE block that holds it."""
-    df = with_matches(common.pages(spark, base), "text", PREFIXED_SSN, "m")
-    df = with_touched(df, "m", "t")
+    df = page_facts(spark, base, boxes=True)
     df = df.withColumn("covered", F.transform(distinct_words("t", "overlap"), lambda w: w["pos"]))
     page_json = df.select(*PAGE_KEY, F.to_json(F.struct(masked_blocks(df, "covered").alias("Blocks")), _JSON).alias("j"))
     return _sidecar(spark, base, page_json, "_textract.json").drop("n_pages")
@@ -224,8 +214,8 @@ def ocr_sidecar_masked(spark: SparkSession, base: str) -> DataFrame:
 
 def alerts(spark: SparkSession, base: str) -> DataFrame:
     """One alert per valid PDF whose pages hold a prefixed SSN match."""
-    p = with_matches(common.pages(spark, base).select(*PAGE_KEY, "text", "ocr_at"), "text", PREFIXED_SSN, "m")
-    hits = p.groupBy("doc_key").agg(F.sum(F.size("m")).alias("n"), F.count(F.lit(1)).cast("int").alias("n_pages"))
+    p = common.matched_pages(spark, base)
+    hits = p.groupBy("doc_key").agg(F.sum(F.size("m_prefixed")).alias("n"), F.count(F.lit(1)).cast("int").alias("n_pages"))
     valid = valid_pdf_keys(read_table(spark, base, "doc_files"), hits)
     return valid.where("n > 0").select(
         "doc_key", F.lit(ALERT_SUBJECT).alias("subject"), F.concat(F.lit(ALERT_PREFIX), "doc_key").alias("message")
@@ -251,7 +241,9 @@ def file_facts(files: DataFrame) -> DataFrame:
     """One row per document key of the stored files: length and whether the content
     has the PDF signature (content itself is read in the scan, never shuffled)."""
     return files_with_keys(files).groupBy("doc_key").agg(
-        F.max("length").alias("length"), F.bool_or(F.col("magic") == "pdf").alias("is_pdf")
+        F.max("length").alias("length"),
+        F.bool_or(F.col("magic") == "pdf").alias("is_pdf"),
+        F.max("modificationTime").alias("stored_at"),
     )
 
 
@@ -259,16 +251,16 @@ def outcomes_of(keys: DataFrame, file_rows: DataFrame, totals: DataFrame) -> Dat
     """For every requested PDF key: doc_key, n_pages, valid and reason, where reason
     is 'missing' (no file), 'empty' (zero bytes), the invalid-PDF message (bad
     signature or no current page) or null when valid. `file_rows` is `file_facts`;
-    the other columns of the per-document `totals` are carried along, so callers
+    the other columns of `keys` and the per-document `totals` are carried along, so callers
     never join the page side a second time."""
-    j = keys.join(file_rows, "doc_key", "left").join(totals, "doc_key", "left")
+    j = keys.join(file_rows.select("doc_key", "length", "is_pdf"), "doc_key", "left").join(totals, "doc_key", "left")
     n_pages = F.coalesce(F.col("n_pages"), F.lit(0)).cast("int")
     reason = (
         F.when(F.col("length").isNull(), F.lit("missing"))
         .when(F.col("length") == 0, F.lit("empty"))
         .when(~F.col("is_pdf") | (n_pages < 1), F.lit(INVALID_PDF))
     )
-    extra = [c for c in totals.columns if c not in ("doc_key", "n_pages")]
+    extra = [c for c in [*keys.columns, *totals.columns] if c not in ("doc_key", "n_pages")]
     return j.select("doc_key", n_pages.alias("n_pages"), reason.isNull().alias("valid"), reason.alias("reason"), *extra)
 
 
@@ -299,7 +291,13 @@ def status_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def dead_letter_rows(events: DataFrame, files: DataFrame, counts: DataFrame) -> DataFrame:
+def spread_key(key: Column, *row: str) -> Column:
+    """`key`, or for rows without one a value that no document key equals. A left join
+    then spreads those rows over all tasks instead of sending them to one."""
+    return F.coalesce(key, F.concat(F.lit("\u0000"), F.xxhash64(*row).cast("string")))
+
+
+def dead_letter_rows(events: DataFrame, file_rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Dead-letter rows of a batch of events: unparseable events, PDF keys that
     cannot be processed (missing, empty or invalid), and keys of other buckets.
 
@@ -309,10 +307,11 @@ def dead_letter_rows(events: DataFrame, files: DataFrame, counts: DataFrame) ->
     items = event_items(events, with_detail=True).distinct()
     inbox = F.col("bucket") == INBOX_BUCKET
     pdf_key = F.when(inbox & is_pdf_name(F.col("key")), F.col("key"))
+    facts = file_rows.join(counts.select("doc_key", "n_pages"), "doc_key", "left")
     j = (
         items.withColumn("doc_key", pdf_key)
-        .join(file_facts(files), "doc_key", "left")
-        .join(counts.select("doc_key", "n_pages"), "doc_key", "left")
+        .withColumn("join_key", spread_key(F.col("doc_key"), "bad_id", "bucket", "key"))
+        .join(facts.withColumnRenamed("doc_key", "join_key"), "join_key", "left")
     )
     is_bad = F.col("bad_id").isNotNull()
     n_pages = F.coalesce(F.col("n_pages"), F.lit(0))
@@ -341,7 +340,7 @@ def dead_letter(spark: SparkSession, base: str) -> DataFrame:
     """Events and keys that cannot be processed, with the reason."""
     return dead_letter_rows(
         read_table(spark, base, "object_events"),
-        read_table(spark, base, "doc_files"),
+        file_facts(read_table(spark, base, "doc_files")),
         page_counts(common.page_keys(spark, base)),
     )
 
@@ -357,7 +356,8 @@ def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     processed = _valid_keys(spark, base, totals).select("doc_key", "length", "n_pages", "n_entities", "n_boxes")
     pdf_key = F.when((F.col("bucket") == INBOX_BUCKET) & is_pdf_name(F.col("key")), F.col("key"))
     # a key named in two buckets has two rows; only its inbox row can match a document
-    j = per_key.withColumn("doc_key", pdf_key).join(processed, "doc_key", "left")
+    keyed = per_key.withColumn("join_key", spread_key(pdf_key, "bucket", "key"))
+    j = keyed.join(processed.withColumnRenamed("doc_key", "join_key"), "join_key", "left")
 
     def total(c: str) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("long")

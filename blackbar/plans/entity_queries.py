@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackbar.operators.entities import current_entities, explode_entities
-from blackbar.operators.pages import PAGE_KEY, page_class
+from blackbar.operators.pages import PAGE_KEY, current_pages, page_class
 from blackbar.plans import common
 from blackbar.sources import read_table
 
@@ -73,7 +73,7 @@ def entity_orphans(spark: SparkSession, base: str) -> DataFrame:
     issues as an array (one 'no_page' row, or an 'out_of_range' row per bad entity),
     exploded once, so both sides are read and shuffled a single time."""
     ents = current_entities(read_table(spark, base, "pii_entities")).select(*PAGE_KEY, "Entities")
-    pages = common.pages(spark, base).select(*PAGE_KEY, F.length("text").alias("n_chars"))
+    pages = current_pages(common.deliveries(spark, base).withColumn("n_chars", F.length("text"))).select(*PAGE_KEY, "n_chars")
     joined = ents.join(pages, PAGE_KEY, "left")
     n_chars = F.col("n_chars")
 
@@ -140,7 +140,8 @@ def detector_gaps(spark: SparkSession, base: str, lang: str = "en") -> DataFrame
     keys (two columns, map-side) and joined to the pages on the page key, which
     spreads a large document over every task."""
     answered = read_table(spark, base, "pii_entities").where(F.col("lang") == lang).select(*PAGE_KEY).distinct()
-    pages = common.pages(spark, base).where(page_class(F.col("Blocks")) == "text")
-    return pages.join(answered, PAGE_KEY, "left_anti").select(
-        *PAGE_KEY, F.size("words").cast("int").alias("n_words"), "ocr_at"
+    sized = common.deliveries(spark, base).withColumns(
+        {"page_class": page_class(F.col("Blocks")), "n_words": F.size("words").cast("int")}
     )
+    pages = current_pages(sized).where("page_class = 'text'")
+    return pages.join(answered, PAGE_KEY, "left_anti").select(*PAGE_KEY, "n_words", "ocr_at")

@@ -6,7 +6,7 @@ one `<table>.parquet` per input table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackbar.functions.regex import MASK_CHAR, with_matches
@@ -15,6 +15,7 @@ from blackbar.operators.pages import (
     PAGE_KEY,
     box_corners,
     current_pages,
+    delivery_ties,
     has_line_or_word,
     page_class,
     exploded_word_spans,
@@ -40,7 +41,7 @@ def word_offsets(spark: SparkSession, base: str) -> DataFrame:
 
 def word_boxes(spark: SparkSession, base: str) -> DataFrame:
     """Word bounding boxes in page pixels (fractions times the page size)."""
-    p = common.pages(spark, base)
+    p = common.pages(spark, base, boxes=True)
     return p.select(*PAGE_KEY, "width", "height", F.posexplode("words").alias("pos", "w")).select(
         *PAGE_KEY,
         F.col("pos").cast("int").alias("pos"),
@@ -76,21 +77,15 @@ def page_text(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_ocr_pages(spark: SparkSession, base: str) -> DataFrame:
     """The current row of every page with how many deliveries it had."""
-    o = common.ocr(spark, base).select(
-        *PAGE_KEY,
+    row = F.struct(
         "ocr_at",
-        "Blocks",
-        "width",
-        "height",
-        F.count(F.lit(1)).over(Window.partitionBy(*PAGE_KEY)).cast("int").alias("n_rows"),
-    )
-    return current_pages(o).select(
-        *PAGE_KEY,
-        "ocr_at",
-        "n_rows",
+        *[t.alias(f"tie_{i}") for i, t in enumerate(delivery_ties())],
         F.col("Blocks").isNull().alias("blocks_null"),
         F.coalesce(F.size("Blocks"), F.lit(0)).cast("int").alias("n_blocks"),
     )
+    o = common.ocr(spark, base).select(*PAGE_KEY, row.alias("row"))
+    latest = o.groupBy(*PAGE_KEY).agg(F.max("row").alias("row"), F.count(F.lit(1)).cast("int").alias("n_rows"))
+    return latest.select(*PAGE_KEY, "row.ocr_at", "n_rows", "row.blocks_null", "row.n_blocks")
 
 
 def ocr_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +93,7 @@ def ocr_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
 
     Rows are compared through two independent 64/32-bit hashes of all columns, so
     the shuffle carries hashes instead of block arrays."""
-    o = common.ocr(spark, base)
+    o = common.ocr(spark, base, boxes=True)
     cols = ["doc_key", "page_no", "width", "height", "ocr_at", "Blocks"]
     row_id = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
     per_page = o.select(*PAGE_KEY, "ocr_at", F.col("Blocks").isNull().alias("null_blocks"), row_id.alias("rid"))
@@ -154,11 +149,11 @@ def orphan_pages(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(keys, "doc_key", "left_anti").select("doc_key", "n_pages", "first_ocr_at")
 
 
-def _touched(spark: SparkSession, base: str, detector: str = "prefixed") -> DataFrame:
+def _touched(spark: SparkSession, base: str, detector: str = "prefixed", boxes: bool = False) -> DataFrame:
     """Current pages with `m` (matches of the detector) and `t` (per match: the words
     it touches and the word holding its begin)."""
-    df = with_matches(common.pages(spark, base), "text", common.PATTERNS[detector], "m")
-    return with_touched(df, "m", "t")
+    df = with_matches(common.deliveries(spark, base, boxes), "text", common.PATTERNS[detector], "m")
+    return current_pages(with_touched(df, "m", "t"))
 
 
 def entity_word_join(spark: SparkSession, base: str) -> DataFrame:
@@ -189,7 +184,7 @@ def entity_word_overlap(spark: SparkSession, base: str) -> DataFrame:
 def redaction_boxes(spark: SparkSession, base: str, coverage: str = "overlap") -> DataFrame:
     """Integer pixel boxes of the words to black out, one per covered word.
     coverage: 'overlap' (every word a match touches) or 'begin_word'."""
-    df = _touched(spark, base)
+    df = _touched(spark, base, boxes=True)
     words = distinct_words("t", coverage)
     return (
         df.select(*PAGE_KEY, "width", "height", F.explode(words).alias("w"))
@@ -200,7 +195,7 @@ def redaction_boxes(spark: SparkSession, base: str, coverage: str = "overlap") -
 
 def page_boxes(spark: SparkSession, base: str) -> DataFrame:
     """Every current page with the list of its redaction boxes (begin words)."""
-    df = _touched(spark, base)
+    df = _touched(spark, base, boxes=True)
     boxes = F.transform(distinct_words("t", "begin_word"), lambda w: box_corners(w, F.col("width"), F.col("height")))
     return df.select(*PAGE_KEY, boxes.alias("boxes")).select(
         *PAGE_KEY, F.size("boxes").cast("int").alias("n_boxes"), "boxes"

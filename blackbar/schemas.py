@@ -46,6 +46,13 @@ OCR_PAGES = T.StructType(
     ]
 )
 
+# The same table without word boxes, which make up most of its bytes; for queries that
+# only need the text.
+OCR_TEXTS = T.StructType(
+    [f for f in OCR_PAGES.fields if f.name != "Blocks"]
+    + [T.StructField("Blocks", T.ArrayType(T.StructType([f for f in BLOCK.fields if f.name != "Geometry"])))]
+)
+
 PII_ENTITIES = T.StructType(
     [
         T.StructField("doc_key", T.StringType()),
@@ -74,6 +81,8 @@ DOC_FILES = T.StructType(
     ]
 )
 
+OUTPUT_FILES = T.StructType([f for f in DOC_FILES.fields if f.name != "content"])
+
 # Decoded images, flattened from Spark's image source struct.
 PAGE_RASTERS = T.StructType(
     [
@@ -160,6 +169,7 @@ TABLES = {
     "pii_entities": PII_ENTITIES,
     "object_events": OBJECT_EVENTS,
     "doc_files": DOC_FILES,
+    "output_files": OUTPUT_FILES,
     "page_rasters": PAGE_RASTERS,
     "sql_requests": SQL_REQUESTS,
     "documents": DOCUMENTS,

@@ -6,6 +6,7 @@ session comes from the platform; the library only reads settings from it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -72,6 +73,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def job_dir(spark: SparkSession, name: str, base: str) -> str:
+    """Folder for the outputs of one named job over one dataset, under the checkpoint folder."""
+    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    return scratch_path(spark, f"jobs/{name}-{tag}")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """`df` written as Parquet in the shared scratch folder and read back.
 

@@ -1,5 +1,5 @@
 """Writers for job outputs: keyed tables that later runs overwrite by key."""
 
-from blackbar.sinks.keyed import read_current, write_run
+from blackbar.sinks.keyed import new_run, read_current, read_outputs, read_run, write_run
 
-__all__ = ["read_current", "write_run"]
+__all__ = ["new_run", "read_current", "read_outputs", "read_run", "write_run"]

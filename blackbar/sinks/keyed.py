@@ -1,30 +1,45 @@
-"""Keyed output tables with last-write-wins by key.
-
-Every run (a batch job, or one micro-batch of a stream) writes its rows into its
-own partition `run=<id>` of the table, replacing only that partition (dynamic
-partition overwrite). Re-running a run id, as a restarted stream does when it
-replays a micro-batch, rewrites the same partition, so replays are idempotent.
-Readers take the row of the latest run per key, which is what overwriting the
-output objects by key means.
+"""Output tables that later runs overwrite by key, without replacing any file.
+
+Every run (a batch job, or one attempt at a micro-batch of a stream) writes its rows
+into a folder `run=<id>` of its own. Ids grow with time, and readers take for each
+key the rows of the latest run that processed it. So a rerun for other keys leaves
+the earlier ones alone, a key that no longer yields a row loses its old ones, and a
+replayed or broken-off run does no harm.
 """
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_COL = "run"
 
 
+def new_run() -> int:
+    """An id for a run that starts now, above those of earlier runs."""
+    return time.time_ns()
+
+
+def run_path(path: str, run_id: int) -> str:
+    return os.path.join(path, f"{RUN_COL}={run_id}")
+
+
 def write_run(df: DataFrame, path: str, run_id: int) -> None:
-    """Write `df` as run `run_id` of the table at `path`, replacing that run only."""
-    (
-        df.withColumn(RUN_COL, F.lit(int(run_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COL)
-        .parquet(path)
-    )
+    """Write `df` as run `run_id` of the table at `path`; a run id is used once."""
+    df.write.mode("error").parquet(run_path(path, run_id))
+
+
+def read_run(spark: SparkSession, path: str, run_id: int) -> DataFrame:
+    """The rows that run `run_id` wrote."""
+    return spark.read.parquet(run_path(path, run_id))
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all runs, with the run id in `run`."""
+    return spark.read.parquet(path).withColumn(RUN_COL, F.col(RUN_COL).cast("long"))
 
 
 def read_current(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
@@ -32,6 +47,12 @@ def read_current(spark: SparkSession, path: str, key_cols: list[str]) -> DataFra
 
     The window is keyed by the output key, so its groups hold one row per run that
     wrote the key."""
-    df = spark.read.parquet(path)
     w = Window.partitionBy(*key_cols).orderBy(F.col(RUN_COL).desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", RUN_COL)
+    return read_runs(spark, path).withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", RUN_COL)
+
+
+def read_outputs(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of the job output `name` that are in force: for each document, those of the
+    latest run with a status row for it, even if that run wrote none here."""
+    last = read_runs(spark, os.path.join(out_dir, "status")).groupBy("doc_key").agg(F.max(RUN_COL).alias(RUN_COL))
+    return read_runs(spark, os.path.join(out_dir, name)).join(last, ["doc_key", RUN_COL], "left_semi").drop(RUN_COL)

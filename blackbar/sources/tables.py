@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blackbar.schemas import TABLES
 
@@ -18,9 +19,9 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table `name` from `base_dir` with its declared schema."""
-    schema = TABLES.get(name)
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read table `name` from `base_dir` with its declared schema, or a narrower one."""
+    schema = schema or TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
