@@ -91,6 +91,12 @@ def _hits(text: Column, p: SsnPattern) -> Column:
     return F.coalesce(hits, F.array().cast("array<string>"))
 
 
+def has_match(text: Column, p: SsnPattern) -> Column:
+    """Whether `text` holds at least one match of `p`."""
+    found = text.rlike(p.java_pattern)
+    return found if p.prefilter is None else text.rlike(p.prefilter) & found
+
+
 _STRETCH = 64  # elements summed together in `running_sum`
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blackbar.functions.regex import MASK_CHAR
+
 SPAN_FIELDS = ("pos", "start", "length")
 
 
@@ -85,6 +87,17 @@ def distinct_words(touched_col: str, coverage: str) -> Column:
     return F.array_sort(F.array_distinct(picked), lambda a, b: a["pos"] - b["pos"])
 
 
+def masked_text(covered: Column) -> Column:
+    """The page `text` with the words at the positions `covered` masked, length kept."""
+    words = F.transform(
+        with_each(F.col("words"), covered),
+        lambda p, i: F.when(
+            F.array_contains(p["v"], i), F.repeat(F.lit(MASK_CHAR), F.coalesce(F.length(p["x"]["text"]), F.lit(0)))
+        ).otherwise(F.coalesce(p["x"]["text"], F.lit(""))),
+    )
+    return F.when(F.size(covered) > 0, F.array_join(words, " ")).otherwise(F.col("text"))
+
+
 def with_each(arr: Column, value: Column) -> Column:
     """Pair every element of `arr` with the row-level `value`: array<struct<x, v>>.
 

@@ -22,7 +22,7 @@ from blackbar.operators.events import event_items, event_key_counts, event_recor
 from blackbar.operators.files import INVALID_PDF, files_with_keys, page_counts, pdf_validity, valid_pdf_keys
 from blackbar.operators.pages import PAGE_KEY, current_pages
 from blackbar.operators.sequence import ordered_collect, ordered_concat
-from blackbar.operators.spans import distinct_words, with_each, with_touched
+from blackbar.operators.spans import distinct_words, masked_text, with_each, with_touched
 from blackbar.plans import common
 from blackbar.sources import read_table
 
@@ -121,6 +121,50 @@ def pii_exposure_by_folder(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def exposed_after_redaction(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
+    """Per valid PDF: the SSNs on its pages (n_ssns) and those with a digit that stays readable
+    after the regex redactor has blacked out its words (n_exposed).
+
+    SSNs are the matches of both patterns and the external detector's SSN entities above
+    `threshold`; those sharing a character are one. They are merged in one walk over the
+    page's spans in order of their begin."""
+    p = with_matches(with_matches(common.deliveries(spark, base), "text", PREFIXED_SSN, "m"), "text", FORM_SSN, "m_form")
+    p = with_touched(p, "m", "t").withColumn("hidden", F.transform(distinct_words("t", "begin_word"), lambda w: w["pos"]))
+    found = F.transform(F.concat("m", "m_form"), lambda m: F.struct(m["begin"].alias("begin"), m["end"].alias("end")))
+    p = current_pages(p.withColumns({"found": found, "visible": masked_text(F.col("hidden"))}))
+    ents = current_entities(read_table(spark, base, "pii_entities"))
+    placed = F.filter("Entities", lambda e: e["BeginOffset"].isNotNull() & e["EndOffset"].isNotNull())
+    sure = F.filter(placed, lambda e: (e["Type"] == "SSN") & (e["Score"] > F.lit(threshold)))
+    named = F.transform(sure, lambda e: F.struct(e["BeginOffset"].alias("begin"), e["EndOffset"].alias("end")))
+    j = p.select(*PAGE_KEY, "found", "visible").join(ents.select(*PAGE_KEY, named.alias("named")), PAGE_KEY, "left")
+    cut = F.transform(
+        F.concat("found", F.coalesce("named", F.array().cast("array<struct<begin:int,end:int>>"))),
+        lambda s: F.struct(
+            F.greatest(s["begin"], F.lit(0)).alias("begin"), F.least(s["end"], F.length("visible")).alias("end")
+        ),
+    )
+    spans = F.array_sort(F.filter(cut, lambda s: s["begin"] < s["end"]))
+
+    def closed(acc: Column) -> tuple[Column, Column]:
+        """Totals once the current SSN is complete; before the first there is none."""
+        text = F.substring(F.col("visible"), acc["begin"] + 1, acc["end"] - acc["begin"])
+        return acc["n"] + (acc["end"] > 0).cast("int"), acc["exposed"] + text.rlike(r"\p{Nd}").cast("int")
+
+    def state(begin: Column, end: Column, n: Column, exposed: Column) -> Column:
+        return F.struct(begin.alias("begin"), end.alias("end"), n.alias("n"), exposed.alias("exposed"))
+
+    def step(acc: Column, s: Column) -> Column:
+        joined = state(acc["begin"], F.greatest(acc["end"], s["end"]), acc["n"], acc["exposed"])
+        return F.when(s["begin"] < acc["end"], joined).otherwise(state(s["begin"], s["end"], *closed(acc)))
+
+    zero = F.lit(0)
+    totals = F.aggregate(spans, state(zero, zero, zero, zero), step, lambda acc: state(zero, zero, *closed(acc)))
+    per_doc = j.withColumn("x", totals).groupBy("doc_key").agg(
+        F.count(F.lit(1)).alias("n_pages"), F.sum("x.n").alias("n_ssns"), F.sum("x.exposed").alias("n_exposed")
+    )
+    return _valid_keys(spark, base, per_doc).select("doc_key", "n_ssns", "n_exposed")
+
+
 def output_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Output object name and headers of each redacted PDF."""
     valid = _valid_keys(spark, base, page_counts(common.page_keys(spark, base)))

@@ -88,6 +88,39 @@ def entity_orphans(spark: SparkSession, base: str) -> DataFrame:
     return joined.select(*PAGE_KEY, F.explode(issues).alias("x")).select(*PAGE_KEY, "x.ent_no", "x.issue")
 
 
+def breach_notice_list(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
+    """Every SSN that the external detector found with a score above `threshold`, with the
+    nearest person name on its page: whom to notify after a leak. `gap` counts the characters
+    between the two; entities that are empty or leave the page text are ignored."""
+    ents = current_entities(read_table(spark, base, "pii_entities"))
+    is_ssn = lambda e: (e["Type"] == "SSN") & (e["Score"] > F.lit(threshold))
+    texts = common.pages(spark, base).select(*PAGE_KEY, "text")
+    j = ents.where(F.exists("Entities", is_ssn)).join(texts, PAGE_KEY).withColumn("n_chars", F.length("text"))
+    placed = F.transform(
+        "Entities",
+        lambda e, i: F.struct(i.alias("ent_no"), e["BeginOffset"].alias("begin"), e["EndOffset"].alias("end"), e["Type"], e["Score"]),
+    )
+    inside = lambda e: (e["begin"] >= 0) & (e["end"] > e["begin"]) & (e["end"] <= F.col("n_chars"))
+    found = j.withColumn("found", F.filter(placed, inside)).select(
+        *PAGE_KEY, "text", F.filter("found", lambda e: e["Type"] == "NAME").alias("names"), F.explode(F.filter("found", is_ssn)).alias("e")
+    )
+    begin, end = F.col("e.begin"), F.col("e.end")
+    near = F.array_min(
+        F.transform(
+            "names", lambda n: F.struct(F.greatest(n["begin"] - end, begin - n["end"], F.lit(0)).alias("gap"), n["begin"], n["end"])
+        )
+    )
+    name = F.col("near")
+    return found.withColumn("near", near).select(
+        *PAGE_KEY,
+        F.col("e.ent_no").alias("ent_no"),
+        begin.alias("begin"),
+        end.alias("end"),
+        F.substring(F.col("text"), name["begin"] + 1, name["end"] - name["begin"]).alias("person"),
+        name["gap"].alias("gap"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names), used by the tests.
 
 CURRENT_ENTITIES_SQL = """

@@ -1,4 +1,5 @@
-"""Operational views of the scan pipeline: how long stored documents wait for OCR.
+"""Operational views of the scan pipeline: how long stored documents wait for OCR, and
+whether their redacted outputs are complete and up to date.
 
 A backlog in the OCR step shows as pages whose current response arrived long after
 their file was stored. The storage time of each document is attached to its page
@@ -12,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackbar.functions.keys import folder
+from blackbar.functions.keys import folder, is_image_name, is_pdf_name
 from blackbar.operators.files import files_with_keys
+from blackbar.operators.outputs import output_sets, output_times
+from blackbar.operators.pages import PAGE_KEY
 from blackbar.operators.sequence import attach_to_pages
 from blackbar.plans import common
 from blackbar.sources import read_table
@@ -57,3 +60,40 @@ def ocr_turnaround(spark: SparkSession, base: str, delay_hours: float = DELAY_HO
         F.sum("n_delayed").alias("n_delayed"),
         F.sum("n_before_storage").alias("n_before_storage"),
     )
+
+
+def output_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every inbox document has a complete redacted output, and which outputs have
+    lost their source and are to be purged."""
+    files = files_with_keys(read_table(spark, base, "doc_files"), with_magic=False)
+    sources = files.where(is_pdf_name(F.col("doc_key")) | is_image_name(F.col("doc_key")))
+    sources = sources.groupBy("doc_key").agg(F.max("modificationTime").alias("stored_at"))
+    j = sources.join(output_sets(read_table(spark, base, "output_files")), "doc_key", "full")
+    written = F.col("written_at")
+    with_sidecars = F.coalesce((F.col("pii_at") >= written) & (F.col("ocr_at") >= written), F.lit(False))
+    state = (
+        F.when(F.col("stored_at").isNull(), "orphan")
+        .when(written.isNull(), "missing")
+        .when(written < F.col("stored_at"), "outdated")
+        .when(~with_sidecars, "incomplete")
+        .otherwise("complete")
+    )
+    return j.select("doc_key", state.alias("state"), F.coalesce("n_objects", F.lit(0)).alias("n_objects"), "written_at")
+
+
+def redaction_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per document the pages whose OCR response is newer than its redacted output, which
+    therefore has to be made again; n_new of them had no response when it was written.
+
+    Output times reach the pages range by range, so a large document spreads over many tasks."""
+    responses = read_table(spark, base, "ocr_pages").groupBy(*PAGE_KEY).agg(
+        F.min("ocr_at").alias("first_at"), F.max("ocr_at").alias("last_at")
+    )
+    written = output_times(read_table(spark, base, "output_files"))
+    drifted = attach_to_pages(responses, written).where(F.col("last_at") > F.col("written_at"))
+    return drifted.groupBy("doc_key").agg(
+        F.max("written_at").alias("written_at"),
+        F.sort_array(F.collect_list("page_no")).alias("pages"),
+        F.count(F.when(F.col("first_at") > F.col("written_at"), 1)).cast("int").alias("n_new"),
+        F.max("last_at").alias("last_ocr_at"),
+    )

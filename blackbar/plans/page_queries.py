@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackbar.functions.regex import MASK_CHAR, with_matches
+from blackbar.functions.regex import with_matches
 from blackbar.operators.files import files_with_keys, page_counts
 from blackbar.operators.pages import (
     PAGE_KEY,
@@ -21,7 +21,7 @@ from blackbar.operators.pages import (
     exploded_word_spans,
 )
 from blackbar.operators.sequence import with_page_sequence
-from blackbar.operators.spans import distinct_words, with_each, with_touched
+from blackbar.operators.spans import distinct_words, masked_text, with_touched
 from blackbar.plans import common
 from blackbar.sources import read_table
 
@@ -212,18 +212,10 @@ def page_union(spark: SparkSession, base: str) -> DataFrame:
 
 def mask_text(spark: SparkSession, base: str, detector: str = "prefixed") -> DataFrame:
     """Page texts with every word covered by an SSN match masked (length kept)."""
-    df = _touched(spark, base, detector)
-    df = df.withColumn("covered", F.transform(distinct_words("t", "overlap"), lambda w: w["pos"]))
-    masked_words = F.transform(
-        with_each(F.col("words"), F.col("covered")),
-        lambda p, i: F.when(
-            F.array_contains(p["v"], i), F.repeat(F.lit(MASK_CHAR), F.coalesce(F.length(p["x"]["text"]), F.lit(0)))
-        ).otherwise(F.coalesce(p["x"]["text"], F.lit(""))),
-    )
-    return df.select(
-        *PAGE_KEY,
-        F.when(F.size("covered") > 0, F.array_join(masked_words, " ")).otherwise(F.col("text")).alias("masked"),
-        F.size("covered").cast("int").alias("n_masked"),
+    df = with_matches(common.deliveries(spark, base), "text", common.PATTERNS[detector], "m")
+    df = with_touched(df, "m", "t").withColumn("covered", F.transform(distinct_words("t", "overlap"), lambda w: w["pos"]))
+    return current_pages(df.withColumn("masked", masked_text(F.col("covered")))).select(
+        *PAGE_KEY, "masked", F.size("covered").cast("int").alias("n_masked")
     )
 
 

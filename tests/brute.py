@@ -15,6 +15,7 @@ from blackbar.functions.patterns import FORM, PREFIXED
 
 PATTERNS = {"prefixed": PREFIXED, "form": FORM}
 INBOX = "s3://scan-inbox/"
+OUTPUTS = "s3://scan-redacted/documents/"
 
 
 def table(base: str, name: str) -> list[dict]:
@@ -65,6 +66,35 @@ def overlap_words(sp, b, e):
     return [(pos, s, n) for pos, s, n, _ in sp if s < e and s + n > b]
 
 
+def valid_documents(base: str) -> dict[str, list[dict]]:
+    """Current pages in order of every stored PDF that can be processed."""
+    pages: dict[str, list[dict]] = {}
+    for (key, _), p in sorted(current_pages(base).items(), key=lambda x: x[0]):
+        pages.setdefault(key, []).append(p)
+    keys = {doc_key_of_path(f["path"]) for f in table(base, "doc_files") if f["content"][:5] == b"%PDF-"}
+    return {k: pages[k] for k in keys if k.lower().endswith(".pdf") and k in pages}
+
+
+def current_entities(base: str) -> dict[tuple, list[dict]]:
+    best: dict[tuple, dict] = {}
+    for r in table(base, "pii_entities"):
+        k = (r["doc_key"], r["page_no"])
+        if r["lang"] == "en" and (k not in best or r["detected_at"] > best[k]["detected_at"]):
+            best[k] = r
+    return {k: r["Entities"] or [] for k, r in best.items()}
+
+
+def output_times(base: str, nonempty: bool = False) -> dict[str, object]:
+    """When the object of each name under documents/ was last written."""
+    out: dict = {}
+    for r in table(base, "output_files"):
+        path = unquote(r["path"])
+        if path.startswith(OUTPUTS) and (r["length"] > 0 or not nonempty):
+            key = path[len(OUTPUTS):]
+            out[key] = max(out.get(key, r["modificationTime"]), r["modificationTime"])
+    return out
+
+
 def doc_key_of_path(path: str) -> str:
     return unquote(path[len(INBOX):] if path.startswith(INBOX) else path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blackbar.operators.raster import box_mask, covered_pixels, redact_rasters
 from blackbar.plans import documents, jobs, ondemand
-from blackbar.sinks import read_current
+from blackbar.sinks import read_current, read_outputs
 from blackbar.streaming import redactor
 from tests import brute
 from tests.conftest import dataset, duck
@@ -59,50 +60,117 @@ def test_raster_redact_on_data(spark):
     base = dataset("sf0.1")
     out = jobs.raster_redact(spark, base).collect()
     rasters = {r["origin"]: r for r in brute.table(base, "page_rasters") if r["height"] > 0}
+    pages = brute.current_pages(base)
     assert {r["origin"] for r in out} == set(rasters)
+    boxed = 0
     for r in out:
         src = rasters[r["origin"]]
-        a = np.frombuffer(src["data"], dtype=np.uint8)
-        b = np.frombuffer(r["data"], dtype=np.uint8)
-        assert a.shape == b.shape
-        changed = (a.reshape(src["height"], src["width"], -1) != b.reshape(src["height"], src["width"], -1)).any(axis=2)
-        assert int(changed.sum()) <= r["box_pixels"]
-
-
-def test_pdf_job_writes_outputs_and_reruns_idempotently(spark, sf001):
-    out = tempfile.mkdtemp(prefix="blackbar-job-")
-    status = jobs.run_pdf_regex_job(spark, sf001, out, run_id=1)
-    n = status.count()
-    jobs.run_pdf_regex_job(spark, sf001, out, run_id=1)
-    current = read_current(spark, os.path.join(out, "status"), ["doc_key"])
-    assert current.count() == n
-    assert sorted(tuple(r) for r in current.collect()) == sorted(tuple(r) for r in status.collect())
-    alerts = read_current(spark, os.path.join(out, "alerts"), ["doc_key"])
-    assert alerts.count() == status.where("alerted").count()
-    pages = spark.read.parquet(os.path.join(out, "pages"))
-    assert pages.select("doc_key").distinct().count() == status.where("status_code = 200").count()
+        _, boxes = _image_boxes(pages.get((brute.doc_key_of_path(r["origin"]), 1)), src)
+        want = np.frombuffer(src["data"], dtype=np.uint8).reshape(src["height"], src["width"], -1).copy()
+        mask = box_mask(src["height"], src["width"], boxes)
+        want[mask, :3] = 0
+        assert r["data"] == want.tobytes() and r["box_pixels"] == int(mask.sum())
+        boxed += bool(boxes)
+    assert boxed
+
+
+def _requested(base: str) -> set[str]:
+    return {r["key"] for r in brute.event_records(base) if r["bucket"] == "scan-inbox" and r["key"].lower().endswith(".pdf")}
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_run_forms_equal_query_forms(spark, name):
+def test_pdf_regex_job_equals_python(spark, name, tmp_path):
+    base, out = dataset(name), str(tmp_path)
+    got = {r["doc_key"]: r for r in jobs.redact_pdf_regex_job(spark, base, out).collect()}
+    docs = brute.valid_documents(base)
+    requested = _requested(base)
+    assert set(got) == requested
+    objects: dict = {}
+    for r in read_outputs(spark, out, "objects").orderBy("object_key", "part_no").collect():
+        objects[r["object_key"]] = objects.get(r["object_key"], "") + r["text"]
+    assert set(objects) == {f"documents/{k}{s}" for k in requested & set(docs) for s in ("", "_pii.json", "_textract.json")}
+    for key in requested:
+        row = got[key]
+        if key not in docs:
+            assert (row["status_code"], row["n_pages"], row["alerted"]) == (500, None, False)
+            continue
+        hits = [brute.matches("prefixed", brute.page_text(p)) for p in docs[key]]
+        begins = [{brute.begin_word(brute.spans(p), b) for b, _, _ in h} - {None} for p, h in zip(docs[key], hits)]
+        n = sum(map(len, hits))
+        assert (row["status_code"], row["n_pages"], row["n_entities"], row["n_boxes"], row["alerted"], row["reason"]) == (
+            200, len(hits), n, sum(map(len, begins)), n > 0, None)
+        pii = json.loads(objects[f"documents/{key}_pii.json"])
+        assert pii == [{"Entities": [{"BeginOffset": b, "EndOffset": e, "Score": 1.0, "Type": "SSN"} for b, e, _ in h]} for h in hits]
+        assert json.loads(objects[f"documents/{key}_textract.json"]) == [{"Blocks": p["Blocks"] or []} for p in docs[key]]
+        redacted = json.loads(objects[f"documents/{key}"])
+        assert [(p["page_no"], len(p["boxes"])) for p in redacted] == [(p["page_no"], len(b)) for p, b in zip(docs[key], begins)]
+        assert not any(brute.matches("prefixed", b["Text"] or "") for p in redacted for b in p["Blocks"])
+    alerts = {r["message"] for r in read_outputs(spark, out, "alerts").collect()}
+    assert alerts == {f"SSN Found on Document: {k}" for k, r in got.items() if r["alerted"]}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_pdf_detector_job_equals_python(spark, name, tmp_path):
     base = dataset(name)
-    out = tempfile.mkdtemp(prefix="blackbar-run-")
-    ran = jobs.run_pdf_regex_job(spark, base, os.path.join(out, "regex"), run_id=3)
-    assert sorted(tuple(r) for r in ran.collect()) == sorted(tuple(r) for r in jobs.redact_pdf_regex_job(spark, base).collect())
-    ran = jobs.run_pdf_detector_job(spark, base, os.path.join(out, "detector"), run_id=3)
-    assert sorted(tuple(r) for r in ran.collect()) == sorted(tuple(r) for r in jobs.redact_pdf_detector_job(spark, base).collect())
-    pages = spark.read.parquet(os.path.join(out, "regex", "pages"))
-    want = {(r["doc_key"], r["n_pages"]) for r in jobs.redact_pdf_regex_job(spark, base).where("status_code = 200").collect()}
-    assert {(r["doc_key"], r["n"]) for r in pages.groupBy("doc_key").agg(F.count("*").alias("n")).collect()} == want
+    got = {r["doc_key"]: tuple(r)[1:] for r in jobs.redact_pdf_detector_job(spark, base, str(tmp_path)).collect()}
+    docs, entities = brute.valid_documents(base), brute.current_entities(base)
+    want = {}
+    for key in _requested(base):
+        if key not in docs:
+            want[key] = (500, None, None, None, None, False)
+            continue
+        found = [(p, entities.get((key, p["page_no"]), [])) for p in docs[key]]
+        redact = [(p, [e for e in es if e["Type"] == "SSN" and e["Score"] > 0.9]) for p, es in found]
+        boxes = sum(len({brute.begin_word(brute.spans(p), e["BeginOffset"]) for e in es} - {None}) for p, es in redact)
+        all_found = [e for _, es in found for e in es]
+        want[key] = (200, len(found), len(all_found), sum(len(es) for _, es in redact), boxes, any("SSN" in e["Type"] for e in all_found))
+    assert got == want
 
 
-def test_detector_job_thresholds(spark, sf001):
-    s = jobs.redact_pdf_detector_job(spark, sf001)
-    for r in s.collect():
-        if r["status_code"] == 200:
-            assert r["n_redact"] <= r["n_entities"] and r["n_boxes"] <= r["n_redact"]
-        else:
-            assert r["n_entities"] is None and r["alerted"] is False
+def test_a_failed_alert_is_recorded_and_does_not_fail_the_run(spark, sf001, tmp_path):
+    def broken(alerts):
+        raise ConnectionError("topic unreachable")  # made up for the test
+
+    status = jobs.redact_pdf_regex_job(spark, sf001, str(tmp_path), publish=broken)
+    failures = read_outputs(spark, str(tmp_path), "alert_failures").collect()
+    assert {r["doc_key"] for r in failures} == {r["doc_key"] for r in status.where("alerted").collect()} != set()
+    assert {r["error"] for r in failures} == {"topic unreachable"}
+
+
+def test_catch_up_job_redacts_missing_and_outdated_outputs(spark, sf001, tmp_path):
+    got = {r["doc_key"]: r for r in jobs.catch_up_redact_job(spark, sf001, str(tmp_path)).collect()}
+    docs, pages = brute.valid_documents(sf001), brute.current_pages(sf001)
+    written = brute.output_times(sf001, nonempty=True)
+    want = {}
+    for f in brute.table(sf001, "doc_files"):
+        key = brute.doc_key_of_path(f["path"])
+        if not key.lower().endswith(".pdf"):
+            continue
+        at = written.get(key)
+        if at is None:
+            want[key] = "missing"
+        elif at < f["modificationTime"]:
+            want[key] = "file_newer"
+        elif any(at < p["ocr_at"] for (k, _), p in pages.items() if k == key):
+            want[key] = "ocr_newer"
+    assert {k: r["cause"] for k, r in got.items()} == want
+    for key, r in got.items():
+        n = sum(len(brute.matches("prefixed", brute.page_text(p))) for p in docs.get(key, []))
+        assert (r["status_code"], r["n_entities"], r["alerted"]) == ((200, n, n > 0) if key in docs else (500, None, False))
+
+
+def test_text_tables_job_writes_masked_copies_and_findings(spark, sf001, tmp_path):
+    masked = jobs.redact_text_tables_job(spark, sf001, str(tmp_path))
+    found = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "findings")).where("source = 'documents'").select("row_id", "begin", "end").collect())
+    docs = {r["doc_id"]: r["text"] for r in brute.table(sf001, "documents")}
+    want = sorted((i, b, e) for i, t in docs.items() for b, e, _ in brute.matches("form", t))
+    assert found == want and found
+    for r in masked.where("source = 'documents' and n_entities > 0").collect():
+        text = list(docs[r["row_id"]])
+        for i, b, e in want:
+            if i == r["row_id"]:
+                text[b:e] = "\u2588" * (e - b)
+        assert r["masked_text"] == "".join(text)
 
 
 def test_stream_equals_batch_and_survives_restart(spark, sf001):
@@ -174,22 +242,41 @@ def test_dedup_stream_counts_deliveries(spark, sf001):
     assert single == {k: 2 * len(v) for k, v in once.items()}
 
 
+@pytest.fixture(scope="module")
+def sql_session(spark, sf001):
+    return ondemand.session_with_tables(spark, sf001)
+
+
 @pytest.mark.parametrize(
-    "statement,ok",
+    "statement,n_rows",
     [
-        ("SELECT 1", True),
-        ("  select count(*) from ocr_pages ;", True),
-        ("-- note\nSELECT 2", True),
-        ("DROP TABLE ocr_pages", False),
-        ("DELETE FROM doc_files WHERE length = 0", False),
-        ("WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x", False),
-        ("SELECT 1; SELECT 2", False),
-        ("", False),
-        (None, False),
+        ("SELECT 1", 1),
+        ("  select count(*) from ocr_pages ;", 1),
+        ("-- note\nSELECT 2 -- note", 1),
+        ("SELECT 2; -- note", 1),
+        ("(SELECT 1)", 1),
+        ("FROM sql_requests SELECT request_id", 48),
+        ("SELECT '--x' AS a", 1),
+        ('SELECT "a; --b"', 1),
+        ("SELECT replace(statement, 'a', 'b') FROM sql_requests", 48),
+        ("DROP TABLE ocr_pages", None),
+        ("DROP VIEW ocr_pages", None),
+        ("DELETE FROM doc_files WHERE length = 0", None),
+        ("WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x", None),
+        ("SET spark.sql.ansi.enabled = false", None),
+        ("SELECT 1; SELECT 2", None),
+        ("SELECT 1) AS a, (SELECT 2", None),
+        ("SELECT reflect('java.lang.System', 'setProperty', 'made.up', '1')", None),
+        ("SELECT TRANSFORM(doc_key) USING 'cat' AS (x) FROM ocr_pages", None),
+        ("", None),
+        (None, None),
     ],
 )
-def test_statement_gate(statement, ok):
-    assert (ondemand.refusal(statement) is None) == ok
+def test_only_single_queries_run(sql_session, statement, n_rows):
+    code, n, message, _ = ondemand.run_statement(sql_session, statement)
+    assert (code, n) == ((500, None) if n_rows is None else (200, n_rows)), message
+    assert bool(message) == (n_rows is None)
+    assert sql_session.catalog.tableExists("ocr_pages")
 
 
 def test_ondemand_job_leaves_tables_unchanged(spark, sf001):
@@ -259,6 +346,19 @@ def test_ondemand_query_answers_latest_table_query(spark, sf001):
     assert sorted((tuple(x) for x in ondemand.ondemand_query(spark, sf001).collect()), key=repr) == got
 
 
+def _image_boxes(page: dict | None, raster: dict) -> tuple[list, list[dict]]:
+    """Matches on an image's OCR page and the pixel boxes of the words they begin in."""
+    if page is None or not any(b["BlockType"] in ("LINE", "WORD") for b in page["Blocks"] or []):
+        return [], []
+    hits, sp, words, boxes = brute.matches("form", brute.page_text(page)), brute.spans(page), brute.words(page), []
+    for pos in sorted({w[0] for w in (brute.begin_word(sp, b) for b, _, _ in hits) if w is not None}):
+        box = words[pos]["Geometry"]["BoundingBox"]
+        x1, y1 = box["Left"] * raster["width"], box["Top"] * raster["height"]
+        x2, y2 = x1 + box["Width"] * raster["width"], y1 + box["Height"] * raster["height"]
+        boxes.append({"x1": int(x1), "y1": int(y1), "x2": int(x2), "y2": int(y2)})
+    return hits, boxes
+
+
 def _image_job_brute(base: str) -> dict[str, tuple]:
     """Status per requested image key, one raster and its OCR page 1 at a time."""
     keys = {
@@ -270,23 +370,12 @@ def _image_job_brute(base: str) -> dict[str, tuple]:
     pages = brute.current_pages(base)
     out = {}
     for key in keys:
-        r = rasters.get(key)
-        if r is None or r["height"] <= 0:
+        r, page = rasters.get(key), pages.get((key, 1))
+        if r is None or r["height"] <= 0 or page is None:
             out[key] = (500, None, None, None, False)
             continue
-        page = pages.get((key, 1))
-        hits, boxes = [], []
-        if page is not None and any(b["BlockType"] in ("LINE", "WORD") for b in page["Blocks"] or []):
-            hits = brute.matches("form", brute.page_text(page))
-            sp = brute.spans(page)
-            words = brute.words(page)
-            begin_words = sorted({w[0] for w in (brute.begin_word(sp, b) for b, _, _ in hits) if w is not None})
-            for pos in begin_words:
-                box = words[pos]["Geometry"]["BoundingBox"]
-                x1, y1 = box["Left"] * r["width"], box["Top"] * r["height"]
-                boxes.append({"x1": int(x1), "y1": int(y1), "x2": int(x1 + box["Width"] * r["width"]), "y2": int(y1 + box["Height"] * r["height"])})
-        pixels = int(box_mask(r["height"], r["width"], boxes).sum())
-        out[key] = (200, len(hits), len(boxes), pixels, len(hits) > 0)
+        hits, boxes = _image_boxes(page, r)
+        out[key] = (200, len(hits), len(boxes), int(box_mask(r["height"], r["width"], boxes).sum()), len(hits) > 0)
     return out
 
 
