@@ -24,6 +24,7 @@ from blackbar.operators.pages import PAGE_KEY, current_pages
 from blackbar.operators.sequence import ordered_collect, ordered_concat
 from blackbar.operators.spans import distinct_words, masked_text, with_each, with_touched
 from blackbar.plans import common
+from blackbar.session import stored
 from blackbar.sources import read_table
 
 ALERT_SUBJECT = "SSN Found on Document!"
@@ -177,15 +178,16 @@ def output_manifest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _sidecar(spark: SparkSession, base: str, page_json: DataFrame, suffix: str) -> DataFrame:
-    """Per valid PDF, its page JSON elements joined in page order into one array.
-    Validity reads the page count of the assembled bodies, so pages are scanned once."""
+    """Per valid PDF, its page JSON elements joined in page order into one array, written to
+    the scratch folder under its sidecar key. Validity reads the page count of the assembled bodies, so pages are scanned once."""
     bodies = ordered_concat(page_json, "doc_key", "page_no", "j", ",").withColumnRenamed("n", "n_pages")
-    return _valid_keys(spark, base, bodies).select(
+    sidecars = _valid_keys(spark, base, bodies).select(
         "doc_key",
         F.concat(F.lit("documents/"), "doc_key", F.lit(suffix)).alias("sidecar_key"),
         "n_pages",
         F.concat(F.lit("["), "joined", F.lit("]")).alias("body"),
     )
+    return stored(sidecars)
 
 
 def pii_sidecar(spark: SparkSession, base: str) -> DataFrame:
