@@ -1,8 +1,10 @@
 """Removal of passages that an earlier document has too, by aligning pairs of documents.
 
-Documents that overlap are found through the lines they share. Each shared line leads to
-the earliest document that has it, so a line in thousands of documents makes as many
-pairs, not their square. A pair is aligned by patience diff: lines that are equally frequent
+Documents that overlap are found through the lines they share. Lines that follow each other
+form windows, just long enough to count as a passage, which are far rarer than single lines.
+Each shared window leads to the earliest document that has it, so a passage in thousands of
+documents makes as many pairs, not their square, and every common block is covered by
+windows. A pair is aligned by patience diff: lines that are equally frequent
 in both documents and keep their order are the anchors, and the blocks around them grow
 while the neighbouring lines are equal. Blocks of enough words go from the later document.
 The earliest document with a line always keeps it.
@@ -14,6 +16,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -45,20 +48,35 @@ def _runs(numbers: Iterable[int]) -> list[list[int]]:
     return runs
 
 
-def partners(lines: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """(earlier document, line hash) for all lines to align with that document.
+def windows(lines: list[dict], min_words: int = MIN_WORDS) -> dict[int, set[int]]:
+    """The hashes of the lines in each window of one document, by a hash of the window.
 
-    `lines` are the shared lines of one document: hash, places, words and the earliest document
-    with it. Only stretches of shared lines with enough words can hold a common block; all their
-    lines are looked up in each earliest document of one of them.
+    `lines` are the document's shared lines: hash, places and words. A window is the shortest
+    stretch of them from one line on, or up to one line, that has enough words. Each line of a
+    common block of enough words is in a window that lies within the block.
     """
     at = {place: line for line in lines for place in line["places"]}
-    wanted = set()
+    found = {}
     for run in _runs(at):
-        if sum(at[i]["words"] for i in run) >= min_words:
-            hashes = {at[i]["hash"] for i in run}
-            wanted |= {(earlier, h) for earlier in {at[i]["earliest"] for i in run} for h in hashes}
-    return sorted(wanted)
+        hashes = np.array([at[i]["hash"] for i in run], np.int64)
+        upto = np.cumsum([0, *(at[i]["words"] for i in run)])
+        ends = np.searchsorted(upto, upto[:-1] + min_words)
+        starts = np.searchsorted(upto, upto[1:] - min_words, side="right") - 1
+        spans = {(i, int(end)) for i, end in enumerate(ends) if end < len(upto)}
+        spans |= {(int(start), i + 1) for i, start in enumerate(starts) if start >= 0}
+        for start, end in spans:
+            part = hashes[start:end]
+            found[xxhash.xxh64_intdigest(part.tobytes()) - (1 << 63)] = set(part.tolist())
+    return found
+
+
+def partners(lines: list[dict], earliest: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """(earlier document, line hash) for all lines of one document to align with that document.
+
+    `earliest` names the earliest document with each `window` that an earlier one has.
+    """
+    own = windows(lines, min_words)
+    return sorted({(e["earlier"], h) for e in earliest for h in own[e["window"]]})
 
 
 def _in_order(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -146,28 +164,36 @@ def lines_to_remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
         return texts.map(lines)
 
+    @F.pandas_udf("array<long>")
+    def own_windows(lines: pd.Series) -> pd.Series:
+        return lines.map(lambda x: list(windows(list(x), min_words)))
+
     @F.pandas_udf("array<struct<earlier: long, hash: long>>")
-    def to_align(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda x: [{"earlier": e, "hash": h} for e, h in partners(list(x), min_words)])
+    def to_align(lines: pd.Series, earliest: pd.Series) -> pd.Series:
+        found = (partners(list(x), list(e), min_words) for x, e in zip(lines, earliest))
+        return pd.Series([[{"earlier": e, "hash": h} for e, h in pairs] for pairs in found], dtype=object)
 
     @F.pandas_udf("array<struct<number: int, hash: long>>")
     def align(pairs: pd.Series) -> pd.Series:
         return pairs.map(lambda x: [{"number": i, "hash": h} for i, h in repeated_lines(list(x), min_words)])
 
     lines = stored(docs.where("doc_id is not null").select("doc_id", F.explode(index(docs["text"])).alias("line")).select("doc_id", "line.*"))
-    shared = (
-        lines.groupBy("hash")
-        .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-        .where("earliest < latest")
-        .drop("latest")
+    shared = lines.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("hash")
+    by_document = stored(
+        lines.join(stored(shared), "hash").groupBy("doc_id").agg(F.collect_list(F.struct("hash", "places", "words")).alias("lines"))
     )
-    wanted = (
-        lines.join(stored(shared), "hash")
+    held = stored(by_document.select("doc_id", F.explode(own_windows("lines")).alias("window")))
+    first = held.groupBy("window").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest")).where("earlier < latest")
+    repeated = (
+        held.join(stored(first.drop("latest")), "window")
+        .where("earlier < doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("hash", "places", "words", "earliest")).alias("lines"))
-        .select("doc_id", F.explode(to_align("lines")).alias("pair"))
+        .agg(F.collect_list(F.struct("window", "earlier")).alias("earliest"))
+    )
+    wanted = (
+        by_document.join(repeated, "doc_id")
+        .select("doc_id", F.explode(to_align("lines", "earliest")).alias("pair"))
         .select("doc_id", "pair.*")
-        .where("earlier < doc_id")
     )
     own = lines.select("doc_id", "hash", "places", "words")
     other = lines.select(F.col("doc_id").alias("earlier"), "hash", F.col("places").alias("there"))

@@ -128,3 +128,22 @@ def test_repeated_passages_go_from_later_documents(spark):
     want = [texts[0], own[2] + "\n" + own[3], texts[2], texts[3], "", *ODD]
     assert [r["text"] for r in found] == want
     assert [r["removed_lines"] for r in found][:5] == [0, 3, 0, 0, 3]
+
+
+def test_passage_goes_though_each_of_its_lines_is_in_another_document_before(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    texts = [f"{a}\nfirst", f"second\n{b}", f"third\n{a}\n{b}", f"fourth\n{a}\n{b}\nend"]
+    found = line_dedup.without_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [*texts[:3], "fourth\nend"]
+
+
+def test_windows_cover_every_stretch_of_enough_words():
+    rng = random.Random(7)
+    for _ in range(200):
+        words = [rng.choice([1, 3, 10, 24, 49, 50, 80]) for _ in range(rng.randrange(1, 12))]
+        start = rng.randrange(len(words))
+        block = range(start, rng.randrange(start, len(words)) + 1)
+        rows = lambda places: [{"hash": i, "places": [i], "words": words[i]} for i in places]
+        in_both = line_dedup.windows(rows(range(len(words)))).keys() & line_dedup.windows(rows(block)).keys()
+        covered = set().union(*(line_dedup.windows(rows(block))[w] for w in in_both))
+        assert covered == (set(block) if sum(words[i] for i in block) >= 50 else set())
