@@ -96,6 +96,20 @@ def test_detect_queries_equal_python(spark, name):
         assert got == want
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_pattern_variants_on_pages_equal_python(spark, name):
+    base = dataset(name)
+    texts = {k: brute.page_text(p) for k, p in brute.current_pages(base).items()}
+    got = detection.detect_registry(spark, base).select("pattern", "doc_key", "page_no", "k", "begin", "end", "text")
+    want = [
+        (v.name, *key, k, *match)
+        for v in VARIANTS.values()
+        for key, text in texts.items()
+        for k, match in enumerate(brute.matches(v.python_pattern, text))
+    ]
+    assert want and sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_text_table_scans_equal_python(spark, name):
     base = dataset(name)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blackbar.operators.raster import box_mask, covered_pixels, redact_rasters
 from blackbar.plans import documents, jobs, ondemand
 from blackbar.sinks import read_current, read_outputs
+from blackbar.sinks.keyed import read_runs
 from blackbar.streaming import redactor
 from tests import brute
 from tests.conftest import dataset, duck
@@ -222,6 +223,19 @@ def test_stream_processes_a_document_that_arrives_after_its_first_event(spark, s
     assert key not in {r["doc_key"] for r in redactor.final_dead_letter(spark, out).collect()}
 
 
+def test_scan_stream_parses_every_event_once_over_a_restart(spark, sf001, tmp_path):
+    src, out = tmp_path / "events", str(tmp_path / "out")
+    src.mkdir()
+    events = pq.read_table(os.path.join(sf001, "object_events.parquet"))
+    half = events.num_rows // 2
+    for name, part in (("a", events.slice(0, half)), ("b", events.slice(half))):
+        pq.write_table(part, src / f"{name}.parquet")
+        redactor.scan_stream(spark, str(src), out)  # the second run resumes from the checkpoint
+    got = read_runs(spark, os.path.join(out, "records")).select("event_id", "rec_no", "bucket", "raw_key")
+    want = [(r["event_id"], r["rec_no"], r["bucket"], r["raw_key"]) for r in brute.event_records(sf001)]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
 def test_dedup_stream_counts_deliveries(spark, sf001):
     work = tempfile.mkdtemp(prefix="blackbar-dedup-")
     src = os.path.join(work, "events")
