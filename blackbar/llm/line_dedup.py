@@ -1,18 +1,15 @@
-"""Removal of passages that an earlier document has too, by aligning pairs of documents.
-
-Documents that overlap are found through the lines they share. Lines that follow each other
-form windows, just long enough to count as a passage, which are far rarer than single lines.
-Each shared window leads to the earliest document that has it, so a passage in thousands of
-documents makes as many pairs, not their square, and every common block is covered by
-windows. A pair is aligned by patience diff: lines that are equally frequent
-in both documents and keep their order are the anchors, and the blocks around them grow
-while the neighbouring lines are equal. Blocks of enough words go from the later document.
-The earliest document with a line always keeps it.
+"""Removal of passages that an earlier document has too, by windows of lines.
+
+Lines that follow each other form windows, just long enough to count as a passage, which are
+far rarer than single lines. Windows start and end by the words of their own lines alone, so
+a passage of enough words is covered by the same windows in every document that has it,
+wherever it stands there and however often. A line goes if one of its windows is in an
+earlier document; the earliest document with a passage always keeps it. The work grows with
+the number of windows, however many documents share one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -49,14 +46,14 @@ def _runs(numbers: Iterable[int]) -> list[list[int]]:
 
 
 def windows(lines: list[dict], min_words: int = MIN_WORDS) -> dict[int, set[int]]:
-    """The hashes of the lines in each window of one document, by a hash of the window.
+    """The places of the lines in each window of one document, by a hash of the window.
 
     `lines` are the document's shared lines: hash, places and words. A window is the shortest
     stretch of them from one line on, or up to one line, that has enough words. Each line of a
     common block of enough words is in a window that lies within the block.
     """
     at = {place: line for line in lines for place in line["places"]}
-    found = {}
+    found: dict[int, set[int]] = defaultdict(set)
     for run in _runs(at):
         hashes = np.array([at[i]["hash"] for i in run], np.int64)
         upto = np.cumsum([0, *(at[i]["words"] for i in run)])
@@ -65,80 +62,15 @@ def windows(lines: list[dict], min_words: int = MIN_WORDS) -> dict[int, set[int]
         spans = {(i, int(end)) for i, end in enumerate(ends) if end < len(upto)}
         spans |= {(int(start), i + 1) for i, start in enumerate(starts) if start >= 0}
         for start, end in spans:
-            part = hashes[start:end]
-            found[xxhash.xxh64_intdigest(part.tobytes()) - (1 << 63)] = set(part.tolist())
-    return found
+            found[xxhash.xxh64_intdigest(hashes[start:end].tobytes()) - (1 << 63)].update(run[start:end])
+    return dict(found)
 
 
-def partners(lines: list[dict], earliest: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """(earlier document, line hash) for all lines of one document to align with that document.
-
-    `earliest` names the earliest document with each `window` that an earlier one has.
-    """
+def repeated_lines(lines: list[dict], repeated: Iterable[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """(line number, hash) of the lines of one document that go: those in a `repeated` window."""
     own = windows(lines, min_words)
-    return sorted({(e["earlier"], h) for e in earliest for h in own[e["window"]]})
-
-
-def _in_order(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of the anchors that rises in both documents (patience sorting)."""
-    anchors = sorted(anchors)
-    tops: list[int] = []
-    piles: list[int] = []
-    before: list[int] = []
-    for i, (_, there) in enumerate(anchors):
-        pile = bisect_left(tops, there)
-        before.append(piles[pile - 1] if pile else -1)
-        tops[pile : pile + 1] = [there]
-        piles[pile : pile + 1] = [i]
-    chain, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        chain.append(anchors[i])
-        i = before[i]
-    return chain[::-1]
-
-
-def common_blocks(here: dict[int, list[int]], there: dict[int, list[int]]) -> list[list[int]]:
-    """Blocks of line numbers of one document that the other has as well, in the same order.
-
-    Both arguments give the places of each line hash.
-    """
-    anchors = [p for h, own in here.items() if len(own) == len(there.get(h, ())) for p in zip(sorted(own), sorted(there[h]))]
-    line_here = {i: h for h, own in here.items() for i in own}
-    line_there = {i: h for h, other in there.items() for i in other}
-    aligned = dict(_in_order(anchors))
-    for step in (1, -1):
-        for i in sorted(aligned, reverse=step < 0):
-            j = aligned[i]
-            while (i := i + step) not in aligned and line_here.get(i) is not None and line_here[i] == line_there.get(j := j + step):
-                aligned[i] = j
-    blocks: list[list[int]] = []
-    for i in sorted(aligned):
-        if blocks and blocks[-1][-1] == i - 1 and aligned[i - 1] == aligned[i] - 1:
-            blocks[-1].append(i)
-        else:
-            blocks.append([i])
-    return blocks
-
-
-def repeated_lines(pairs: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """(line number, hash) of the lines of one document that go.
-
-    `pairs` has a row per earlier document and line: earlier, hash, words, places, there.
-    """
-    here: dict[int, dict[int, list[int]]] = defaultdict(dict)
-    there: dict[int, dict[int, list[int]]] = defaultdict(dict)
-    words: dict[int, int] = {}
-    for p in pairs:
-        here[p["earlier"]][p["hash"]] = list(p["places"])
-        there[p["earlier"]][p["hash"]] = list(p["there"])
-        words[p["hash"]] = p["words"]
-    gone = set()
-    for earlier, lines in here.items():
-        hash_at = {i: h for h, places in lines.items() for i in places}
-        for block in common_blocks(lines, there[earlier]):
-            if sum(words[hash_at[i]] for i in block) >= min_words:
-                gone |= {(i, hash_at[i]) for i in block}
-    return sorted(gone)
+    hash_at = {place: line["hash"] for line in lines for place in line["places"]}
+    return [(i, hash_at[i]) for i in sorted(set().union(*(own[w] for w in repeated)))]
 
 
 def without_lines(text: str, gone: Iterable[tuple[int, int]]) -> str:
@@ -168,14 +100,10 @@ def lines_to_remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def own_windows(lines: pd.Series) -> pd.Series:
         return lines.map(lambda x: list(windows(list(x), min_words)))
 
-    @F.pandas_udf("array<struct<earlier: long, hash: long>>")
-    def to_align(lines: pd.Series, earliest: pd.Series) -> pd.Series:
-        found = (partners(list(x), list(e), min_words) for x, e in zip(lines, earliest))
-        return pd.Series([[{"earlier": e, "hash": h} for e, h in pairs] for pairs in found], dtype=object)
-
     @F.pandas_udf("array<struct<number: int, hash: long>>")
-    def align(pairs: pd.Series) -> pd.Series:
-        return pairs.map(lambda x: [{"number": i, "hash": h} for i, h in repeated_lines(list(x), min_words)])
+    def in_windows(lines: pd.Series, repeated: pd.Series) -> pd.Series:
+        found = (repeated_lines(list(x), r, min_words) for x, r in zip(lines, repeated))
+        return pd.Series([[{"number": i, "hash": h} for i, h in gone] for gone in found], dtype=object)
 
     lines = stored(docs.where("doc_id is not null").select("doc_id", F.explode(index(docs["text"])).alias("line")).select("doc_id", "line.*"))
     shared = lines.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("hash")
@@ -188,23 +116,9 @@ def lines_to_remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         held.join(stored(first.drop("latest")), "window")
         .where("earlier < doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("window", "earlier")).alias("earliest"))
-    )
-    wanted = (
-        by_document.join(repeated, "doc_id")
-        .select("doc_id", F.explode(to_align("lines", "earliest")).alias("pair"))
-        .select("doc_id", "pair.*")
-    )
-    own = lines.select("doc_id", "hash", "places", "words")
-    other = lines.select(F.col("doc_id").alias("earlier"), "hash", F.col("places").alias("there"))
-    return (
-        wanted.join(own, ["doc_id", "hash"])
-        .join(other, ["earlier", "hash"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("earlier", "hash", "words", "places", "there")).alias("pairs"))
-        .select("doc_id", align("pairs").alias("gone"))
-        .where(F.size("gone") > 0)
+        .agg(F.collect_list("window").alias("repeated"))
     )
+    return by_document.join(repeated, "doc_id").select("doc_id", in_windows("lines", "repeated").alias("gone"))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

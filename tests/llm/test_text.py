@@ -137,6 +137,19 @@ def test_passage_goes_though_each_of_its_lines_is_in_another_document_before(spa
     assert [r["text"] for r in found] == [*texts[:3], "fourth\nend"]
 
 
+def test_passage_goes_however_often_either_document_has_it(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    texts = [
+        f"first\n{a}\n{b}\nand\n{a}\n{b}",
+        f"second\n{a}\n{b}",
+        f"third\n{a}\n{b}\nbetween\n{a}\n{b}",
+        f"{c}\n{d}",
+        f"fifth\n{c}\n{d}\nagain\n{c}\n{d}",
+    ]
+    found = line_dedup.without_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0], "second", "third\nbetween", texts[3], "fifth\nagain"]
+
+
 def test_windows_cover_every_stretch_of_enough_words():
     rng = random.Random(7)
     for _ in range(200):
