@@ -150,6 +150,13 @@ def test_passage_goes_however_often_either_document_has_it(spark):
     assert [r["text"] for r in found] == [texts[0], "second", "third\nbetween", texts[3], "fifth\nagain"]
 
 
+def test_passages_go_in_whatever_order_they_stand(spark):
+    p, q = ("\n".join(" ".join(f"{x}{i}" for i in range(30)) for x in pair) for pair in ("ab", "cd"))
+    texts = [f"first\n{p}\nthen\n{q}", f"second\n{q}\nbefore\n{p}"]
+    found = line_dedup.without_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0], "second\nbefore"]
+
+
 def test_windows_cover_every_stretch_of_enough_words():
     rng = random.Random(7)
     for _ in range(200):
