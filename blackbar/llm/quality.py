@@ -82,15 +82,16 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"".join(parts)[-DICTIONARY_BYTES:] or b" " * 8
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Logistic regression on one feature by Newton's method with a slight pull towards 0."""
+def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Weighted logistic regression on one feature by Newton's method with a slight pull towards 0."""
+    weight = weight / weight.mean()
     scale = x.std() or 1.0
     a = np.column_stack([np.ones_like(x), x / scale])
     w, pull = np.zeros(2), np.diag([1e-3, 1e-2])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        gradient = a.T @ (p - y) + pull @ w
-        w -= np.linalg.solve(a.T @ (a * (p * (1 - p))[:, None]) + pull, gradient)
+        gradient = a.T @ (weight * (p - y)) + pull @ w
+        w -= np.linalg.solve(a.T @ (a * (weight * p * (1 - p))[:, None]) + pull, gradient)
     return float(w[0]), float(w[1] / scale)
 
 
@@ -100,15 +101,17 @@ def fit_quality(
     """Fit on (doc_id, text) and (doc_id, quality), on about `per_class` documents of each class.
 
     The sample is drawn by a hash of doc_id. Half of it makes the dictionaries, from a
-    stretch of each text; the other half, scored over whole texts, fits the curve. Labels
-    other than 0 and 1, labels without a document and null texts are ignored. With no
-    labelled document of one class, every score is 0.5.
+    stretch of each text; the other half, scored over whole texts, fits the curve. There each
+    document counts for all those of its class that it stands for, so scores follow the
+    balance of the labels, whatever the size of the sample. Labels other than 0 and 1, labels
+    without a document and null texts are ignored. With no labelled document of one class,
+    every score is 0.5.
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     n = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("quality") == 1, per_class / max(1, n.get(1, 0))).otherwise(per_class / max(1, n.get(0, 0)))
-    chosen = labels.where(place < share).limit(4 * per_class)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(10**12)) / 10**12
+    share = {q: min(1.0, per_class / max(1, n.get(q, 0))) for q in (0, 1)}
+    chosen = labels.where(place < F.when(F.col("quality") == 1, share[1]).otherwise(share[0])).limit(4 * per_class)
     sample = stored(
         docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
@@ -122,4 +125,5 @@ def fit_quality(
     points = sample.where("half = 1").select("quality", model.difference(sample["text"]).alias("x")).toPandas()
     if points["quality"].nunique() < 2:
         return QualityModel(model.good, model.bad)
-    return QualityModel(model.good, model.bad, *_fit_curve(points["x"].to_numpy(), points["quality"].to_numpy(float)))
+    weight = 1 / points["quality"].map(share).to_numpy(float)
+    return QualityModel(model.good, model.bad, *_fit_curve(points["x"].to_numpy(), points["quality"].to_numpy(float), weight))

@@ -80,6 +80,16 @@ def test_quality(spark):
     assert {r["s"] for r in docs.select(blank.score(docs["text"]).alias("s")).collect()} == {0.5}
 
 
+def test_quality_scores_keep_the_balance_of_the_labels_in_a_sample(spark):
+    rng = random.Random(8)  # texts that say nothing about their label: each score is the share of good ones
+    docs = documents(spark, [" ".join(rng.choices([f"w{i}" for i in range(500)], k=40)) for _ in range(2100)])
+    labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(2100)], "doc_id long, quality int")
+    for per_class in (150, 4000):
+        model = quality.fit_quality(docs, labels, per_class)
+        mean = docs.select(model.score(docs["text"]).alias("s")).toPandas()["s"].mean()
+        assert abs(mean - 6 / 7) < 0.05
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     base = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(40)]
