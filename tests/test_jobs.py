@@ -188,9 +188,12 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001):
             redactor.redactor_stream(spark, sf001, src, out, max_files_per_trigger=1)
     # a restart with nothing new changes nothing
     redactor.redactor_stream(spark, sf001, src, out, max_files_per_trigger=1)
-    batch = jobs.redact_pdf_regex_job(spark, sf001).select("doc_key", "status_code", "n_entities", "n_boxes", "alerted")
+    batch_out = os.path.join(work, "batch")
+    batch = jobs.redact_pdf_regex_job(spark, sf001, batch_out).select("doc_key", "status_code", "n_entities", "n_boxes", "alerted")
     streamed = redactor.final_status(spark, out).select(*batch.columns)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
+    objects = [sorted(tuple(r) for r in read_outputs(spark, o, "objects").select("object_key", "part_no", "text").collect()) for o in (out, batch_out)]
+    assert objects[0] and objects[0] == objects[1]
     alerts = redactor.final_alerts(spark, out)
     assert alerts.count() == alerts.select("doc_key").distinct().count() == batch.where("alerted").count()
     dl = redactor.final_dead_letter(spark, out)
