@@ -197,14 +197,12 @@ def near_duplicates(
 
 
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """`docs` without the near duplicates: of each group the document with the smallest doc_id stays.
+    """`docs` without the near duplicates: of each group one row with the smallest doc_id stays.
 
-    Rows without a doc_id stay as well.
+    Rows that share a doc_id are judged each by its own text. Rows without a doc_id stay as well.
     """
-    copies = (
-        near_duplicates(docs, shingle, max_distance)
-        .where("doc_id <> component_id")
-        .select(F.col("doc_id").alias("copy"))
-        .distinct()
-    )
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    row_id = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "__row")).alias("doc_id")
+    groups = near_duplicates(rows.select(row_id, "text"), shingle, max_distance)
+    copies = groups.where("doc_id <> component_id").select("doc_id.__row")
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)

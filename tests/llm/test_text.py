@@ -111,6 +111,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicates(documents(spark, texts).limit(0)).isEmpty()
 
 
+def test_one_row_of_each_group_stays_though_ids_repeat(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join(rng.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, c), (None, a)]
+    found = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, a), (2, b), (3, c), (None, a)], key=str)
+
+
 def test_trees_find_all_links():
     rng = np.random.default_rng(5)
     points = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
