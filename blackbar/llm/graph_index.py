@@ -163,6 +163,8 @@ def search_index(index: DataFrame, shards: int, is_query: Column, k: int = 20, b
     def search(rows: pa.Table, own: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         same_as = rows["same_as"].to_numpy()
         order = np.argsort(same_as, kind="stable")  # equal vectors side by side, by vec_id
+        again = (np.diff(same_as[order]) == 0) & (np.diff(rows["vec_id"].to_numpy()[order]) == 0)
+        order = order[np.append(True, ~again)]
         first, count = np.unique(same_as[order], return_index=True, return_counts=True)[1:]
         points, edges = own[order[first]], matrix(rows, "edges")[order[first]]
         wanted = np.column_stack([asked, np.zeros(len(asked))]).astype(np.float32)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blackbar.llm.vectors import in_shards, nearest, own_hits, usable
+from blackbar.llm.vectors import in_shards, most_repeated, nearest, usable
 
 STRETCH = 2048
 PROBED_AT_ONCE = 8
@@ -62,8 +62,8 @@ def top_products(
     Components become the integers floor(scale * x), so scores are exact; they must fit a long.
     Returns query_id, rank (from 1), vec_id and score (long), ties going to the smaller vec_id.
     Rows with a null id, a null or empty vector, or a null or non-finite component take no part;
-    vectors of different lengths are not compared. Rows that repeat an id count one by one but
-    never hit the same id.
+    vectors of different lengths are not compared. Rows that repeat an id are one hit, with the
+    best score, and never hit the same id.
     """
     rows = usable(vectors, vector_id, vector).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     queries = rows.where(is_query)
@@ -74,7 +74,7 @@ def top_products(
         if np.abs(lists).max() * np.abs(asked).max() * len(lists) >= EXACT:
             lists, asked = lists.astype(np.int64), asked.astype(np.int64)
         low, high = lists.min(axis=1), lists.max(axis=1)
-        more = k + own_hits(table)
+        more = (k + 1) * most_repeated(table)  # so that k ids are left besides the query's own
         hits = [best_rows(lists, q, more, low, high) for q in asked]
         number = np.repeat(np.arange(len(asked)), [len(at) for at, _ in hits])
         return number, np.concatenate([at for at, _ in hits]), np.concatenate([s for _, s in hits]).astype(np.int64)

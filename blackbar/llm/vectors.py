@@ -55,7 +55,8 @@ def nearest(sharded: DataFrame, shards: int, queries: DataFrame, k: int, search:
 
     `sharded` has vec_id, vector, dim, shard and what else `search` needs. Each block of
     `queries` (vec_id, vector, dim) meets each shard once, in a group of bounded size, and keeps
-    its best hits there. Only vectors of equal length are compared. A query is no hit of its own.
+    its best hits there. Only vectors of equal length are compared. A query is no hit of its own,
+    and rows that repeat an id, of queries or hits, take one place: that of the best score.
     """
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     asked = queries.withColumn("block", _part("block", blocks)).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
@@ -70,8 +71,11 @@ def nearest(sharded: DataFrame, shards: int, queries: DataFrame, k: int, search:
         rows = rows.sort_by("vec_id")
         query, row, score = search(rows, matrix(rows), matrix(wanted))
         query_id, vec_id = wanted["vec_id"].to_numpy()[query], rows["vec_id"].to_numpy()[row]
-        order = np.lexsort((vec_id, -score, query_id))
+        order = np.lexsort((-score, vec_id, query_id))
+        again = (np.diff(query_id[order]) == 0) & (np.diff(vec_id[order]) == 0)
+        order = order[np.append(True, ~again)]  # each id once, with its best score
         order = order[query_id[order] != vec_id[order]]
+        order = order[np.lexsort((vec_id[order], -score[order], query_id[order]))]
         owner = query_id[order]
         first = np.searchsorted(owner, owner, side="left")
         order = order[np.arange(len(order)) - first < k]
@@ -86,6 +90,6 @@ def nearest(sharded: DataFrame, shards: int, queries: DataFrame, k: int, search:
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def own_hits(rows: pa.Table) -> int:
-    """How many rows of one id there are at most: so many hits of a query can be its own."""
+def most_repeated(rows: pa.Table) -> int:
+    """How many rows of one id there are at most."""
     return int(np.unique(rows["vec_id"].to_numpy(), return_counts=True)[1].max())

@@ -107,3 +107,18 @@ def test_graph_finds_nearly_all(vectors):
         want |= {(q, int(i)) for i in [i for i in np.lexsort((np.arange(len(data)), -scores)) if i != q][:20]}
     assert len(want & found.keys()) >= 0.9 * len(want)
     assert all(math.isclose(s, data[q] @ data[i], abs_tol=1e-9) for (q, i), s in found.items())
+
+
+def test_repeated_rows_take_no_places(vectors):
+    table = vectors[1].where("vec_id < 700")
+    twice = table.union(table)
+
+    def products(rows):
+        return max_score.top_products(rows, F.col("vec_id") % 50 == 0)
+
+    def neighbours(rows):
+        return graph_index.search_index(*graph_index.build_index(rows), F.col("vec_id") % 20 == 0)
+
+    for search in (products, neighbours):
+        once, again = ({(r["query_id"], r["rank"], r["vec_id"]) for r in search(rows).collect()} for rows in (table, twice))
+        assert once == again
