@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackbar.llm import graph_index, language, line_dedup, max_score, mixing, pieces, quality, sharding, simhash, url_filter
-from blackbar.llm.vocabulary import default_model, read_vocabulary
+from blackbar.llm import alignment, graph_index, language, line_dedup, max_score, mixing, pieces, quality, sharding, simhash, token_counts, url_filter
+from blackbar.llm.vocabulary import default_model, default_model_bytes, default_tokenizer, read_vocabulary
 from blackbar.sources import read_table
 
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -94,3 +94,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows found for every 20th embedding by the graph index."""
     index, shards = graph_index.build_index(read_table(spark, folder, "embeddings"))
     return graph_index.search_index(index, shards, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    counted = token_counts.count_tokens(docs, default_tokenizer(), keep=["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model align in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, default_tokenizer(), default_model_bytes(), keep=["doc_id"])

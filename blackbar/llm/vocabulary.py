@@ -22,6 +22,17 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def default_tokenizer() -> str:
+    """The JSON of the 50k byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def default_model_bytes() -> bytes:
+    with open(default_model(), "rb") as file:
+        return file.read()
+
+
 def read_vocabulary(model_file: str) -> Vocabulary:
     """Read a byte-pair model with byte fallback and no text normalisation besides spaces."""
     import sentencepiece
