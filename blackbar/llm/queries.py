@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackbar.llm import alignment, graph_index, language, line_dedup, max_score, mixing, pieces, quality, sharding, simhash, token_counts, url_filter
+from blackbar.llm import alignment, graph_index, language, line_dedup, manifest, max_score, mixing, pieces, quality, sharding, simhash, token_counts, url_filter
 from blackbar.llm.vocabulary import default_model, default_model_bytes, default_tokenizer, read_vocabulary
 from blackbar.sources import read_table
 
@@ -108,3 +108,17 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level tokenizer and of a piece model align in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return alignment.align_tokenizers(docs, default_tokenizer(), default_model_bytes(), keep=["doc_id"])
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, tried on a copy in which a third of the texts is lower-cased."""
+    docs = read_table(spark, folder, "documents")
+    lower = F.translate("text", url_filter.UPPER, url_filter.LOWER)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower).otherwise(F.col("text"))
+    leaves = docs.select(
+        F.col("lang").alias("group"),
+        "doc_id",
+        manifest.digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]).alias("leaf"),
+        manifest.digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], changed).alias("claimed"),
+    )
+    return manifest.merkle_manifest(leaves).select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
