@@ -8,15 +8,18 @@ can fill a task.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blackbar.session import stored
 
-MOST_FREQUENT = 100_000
+MOST_FREQUENT = 2_000_000
 
 
 def frequent_parts(table: DataFrame, most: int = MOST_FREQUENT, also: Column | None = None) -> pd.DataFrame:
@@ -27,6 +30,13 @@ def frequent_parts(table: DataFrame, most: int = MOST_FREQUENT, also: Column | N
     return table.where(frequent if also is None else frequent | also).toPandas()
 
 
+def rest_array(rest: list[Counter], part: pa.DataType) -> pa.Array:
+    """Each row's parts and how often it has them, as array<struct<part, times>>."""
+    ends = np.cumsum([0, *map(len, rest)], dtype=np.int32)
+    parts, times = pa.array([p for r in rest for p in r], part), pa.array([n for r in rest for n in r.values()], pa.int64())
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([parts, times], ["part", "times"]))
+
+
 def add_rare_parts(docs: DataFrame, table: DataFrame, sums: Sequence[str]) -> DataFrame:
     """`docs` without `rest`, each column in `sums` raised by what the parts in `rest` add.
 

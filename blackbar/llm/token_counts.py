@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from blackbar.llm.lookups import MOST_FREQUENT, add_rare_parts, frequent_parts
+from blackbar.llm.lookups import MOST_FREQUENT, add_rare_parts, frequent_parts, rest_array
 from blackbar.session import stored
 
 # The words of a byte-level tokenizer for texts in which Python's letters, digits and spaces are the tokenizer's.
 WORD = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Any other character: outside these scripts, or a number that is no decimal digit.
 UNUSUAL = re.compile(r"[^\t-\r -\xb1\xb4-\xb8\xba\xbb\xbf-ԯ‐-‧€ぁ-ゖァ-ヺ一-龥가-힣]")
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 500_000
 
 
 class WordCutter:
@@ -106,7 +106,6 @@ def count_tokens(
     shared, known = context.broadcast(cutter), context.broadcast(dict(zip(frequent["part"], frequent["n_tokens"].tolist())))
     keep = [c for c in keep if c.lower() != "n_tokens"]
     rows = docs.select(*keep, docs[text].alias("text to count"))
-    part = pa.struct([("part", pa.string()), ("times", pa.int64())])
     added = StructType.fromDDL("n_tokens long, rest array<struct<part: string, times: long>>")
     schema = StructType(rows.schema.fields[:-1] + added.fields)
 
@@ -116,10 +115,10 @@ def count_tokens(
             totals, rest = [], []
             for value in batch.column(len(keep)):
                 words = shared.value.words(value.as_py() or "")
-                rare = Counter([w for w in words if w not in tokens])
-                totals.append(sum([tokens[w] for w in words if w in tokens]))
-                rest.append([{"part": w, "times": n} for w, n in rare.items()])
-            columns = [*batch.columns[:-1], pa.array(totals, pa.int64()), pa.array(rest, pa.list_(part))]
+                found = list(map(tokens.get, words))
+                totals.append(sum(filter(None, found)))
+                rest.append(Counter([w for w, n in zip(words, found) if n is None]))
+            columns = [*batch.columns[:-1], pa.array(totals, pa.int64()), rest_array(rest, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return add_rare_parts(rows.mapInArrow(count, schema), table, ["n_tokens"])
