@@ -12,22 +12,27 @@ import hashlib
 import json
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from blackbar.llm.lookups import MOST_FREQUENT, add_rare_parts, frequent_parts
+from blackbar.llm.lookups import MOST_FREQUENT, add_rare_parts, frequent_parts, rest_array
+from blackbar.llm.token_counts import UNUSUAL
 from blackbar.llm.vocabulary import SPACE
 from blackbar.session import stored
 
+# How A cuts a text into words before it encodes them.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 SPACES_MEET = re.compile(r"\s(?= )| (?=\s|$)")
 KNOWN_WORDS = 200_000  # twice as many are kept
@@ -70,6 +75,9 @@ class Aligner:
         self.first.encode_special_tokens = True
         self.first.no_truncation()
         self.first.no_padding()
+        merged = [self.first.token_to_id("".join(m).replace(" ", "")) for m in json.loads(a)["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of tokenizer A do not follow the order of its merges")
         self.second = sentencepiece.SentencePieceProcessor(model_proto=b)
         byte, special = _letter_bytes(), {t["id"] for t in json.loads(a)["added_tokens"]}
         spelled = {i: bytes(byte[c] for c in t) for t, i in self.first.get_vocab().items() if i not in special}
@@ -78,6 +86,10 @@ class Aligner:
         bytes_first = sorted(range(len(self.b_bytes)), key=self.second.is_byte, reverse=True)
         ids = {self.b_bytes[i]: i for i in bytes_first}  # a piece goes before a single byte
         self.same = [ids.get(p, -1) for p in self.a_bytes]
+        # the same tokenizer, three times as fast, for texts whose letters and digits both know
+        self.quick = tiktoken.Encoding("A", pat_str=WORDS, mergeable_ranks={p: i for i, p in enumerate(self.a_bytes) if p}, special_tokens={})
+        self.known: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
 
     def __reduce__(self):
         return Aligner, (self.a, self.b)
@@ -96,60 +108,62 @@ class Aligner:
             return [w[1:] for w in BEFORE_WORD.split(f" {text}")]
         return text.split(" ")
 
-    def align(self, words: list[str]) -> list[Aligned | None]:
-        """The groups and links of each word; None where the tokens of A or B do not spell it."""
-        return [self._align(w, self.first.encode(f" {w}", add_special_tokens=False).ids, b) for w, b in zip(words, self.second.encode(words, num_threads=1))]
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> Aligned | None:
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == f" {word}".encode():
-            return None
-        groups: list[str] = []
-        same, pairs = array("i"), array("q")
-        i = j = group_i = group_j = 0
-        ahead = 0  # how many bytes before token i of A token j of B starts
-        while i < len(a):
-            ends = len(b_parts[j]) - len(a_parts[i]) - ahead  # how many bytes after token i token j ends
-            if ends == 0:
-                if i == group_i and j == group_j:
-                    groups.append(f"{a[i]}|{b[j]}")
-                else:
-                    groups.append(",".join(map(str, a[group_i : i + 1])) + "|" + ",".join(map(str, b[group_j : j + 1])))
-                if i == group_i and j == group_j and self.same[a[i]] == b[j]:
-                    same.append(a[i])
-                else:
-                    pairs.append(a[i] * len(self.b_bytes) + b[j])
-                i, j, ahead = i + 1, j + 1, 0
-                group_i, group_j = i, j
-                continue
-            pairs.append(a[i] * len(self.b_bytes) + b[j])
-            if ends > 0:
-                ahead += len(a_parts[i])
-                i += 1
-            else:
-                ahead -= len(b_parts[j])
-                j += 1
-        return Aligned(";".join(groups), len(a), len(b), len(groups), same.tobytes(), pairs.tobytes())
-
-
-class KnownWords:
-    """Alignments of words, worked out once; those not met for long are forgotten."""
-
-    def __init__(self, aligner: Aligner):
-        self.aligner = aligner
-        self.known: dict[str, Aligned | None] = {}
-        self.older: dict[str, Aligned | None] = {}
-
     def of(self, words: list[str]) -> list[Aligned | None]:
+        """The groups and links of each word; None where the tokens of A or B do not spell it.
+
+        Words are aligned once and remembered until they have not been met for long.
+        """
         if len(self.known) > KNOWN_WORDS:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         new = {w for w in words if w not in known}
         known.update({w: older[w] for w in new if w in older})
         new = [w for w in new if w not in known]
-        known.update(zip(new, self.aligner.align(new)))
+        known.update({w: self._align(w, self._first_ids(f" {w}"), b) for w, b in zip(new, self.second.encode(new, num_threads=1))})
         return [known[w] for w in words]
 
+    def _first_ids(self, text: str) -> list[int]:
+        if UNUSUAL.search(text):
+            return self.first.encode(text, add_special_tokens=False).ids
+        return self.quick.encode_ordinary(text)
+
+    def _align(self, word: str, a: list[int], b: list[int]) -> Aligned | None:
+        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if not b"".join(a_parts) == b"".join(b_parts) == f" {word}".encode():
+            return None
+        size_b, follows = len(self.b_bytes), self.same
+        groups: list[str] = []
+        same: list[int] = []
+        pairs: list[int] = []
+        others = iter(zip(b, map(len, b_parts)))
+        b_id, left = next(others)  # the current token of B, and its bytes that are not covered yet
+        text = ""  # of the group that is open
+        for a_id, length in zip(a, map(len, a_parts)):
+            if length == left and not text:
+                groups.append(f"{a_id}|{b_id}")
+                if follows[a_id] == b_id:
+                    same.append(a_id)
+                else:
+                    pairs.append(a_id * size_b + b_id)
+                b_id, left = next(others, (0, 0))
+                continue
+            # text holds "a1,a2|b1,b2" with the current token of B as its last one
+            first, _, second = text.partition("|")
+            first, second = (f"{first},{a_id}", second) if text else (f"{a_id}", f"{b_id}")
+            pairs.append(a_id * size_b + b_id)
+            while length > left:
+                length -= left
+                b_id, left = next(others)
+                second += f",{b_id}"
+                pairs.append(a_id * size_b + b_id)
+            left -= length
+            text = f"{first}|{second}"
+            if not left:
+                groups.append(text)
+                text = ""
+                b_id, left = next(others, (0, 0))
+        return Aligned(";".join(groups), len(a), len(b), len(groups), array("i", same).tobytes(), array("q", pairs).tobytes())
+
 
 def aligned_texts(docs: DataFrame, aligner: Broadcast, keep: Sequence[str], text: str) -> DataFrame:
     """The columns `keep`, the numbers and the hash of each text, and its links: `same` and `pairs`."""
@@ -167,12 +181,11 @@ def aligned_texts(docs: DataFrame, aligner: Broadcast, keep: Sequence[str], text
         return sum(n_a), sum(n_b), sum(n_groups), digest, *links
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = KnownWords(aligner.value)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts = part.column(len(keep)).to_pylist()
-                found = zip(*[whole(aligned.of(aligner.value.words(t)) if t else []) for t in texts])
+                found = zip(*[whole(aligner.value.of(aligner.value.words(t)) if t else []) for t in texts])
                 types = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, found, types)], schema.names)
 
@@ -231,22 +244,21 @@ def align_tokenizers(
     own = StructType([f for f in aligned.schema.fields if f.name not in ("same", "pairs")])
     added = StructType.fromDDL("n_links long, n_best long, count_sum long, rest array<struct<part: long, times: long>>")
     schema = StructType(own.fields + added.fields)
-    part = pa.struct([("part", pa.int64()), ("times", pa.int64())])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same, (known, n_best, n) = np.array(aligner.value.same), links.value
         for batch in batches:
-            rows = []
+            rows, rest = [], []
             for regular, others in zip(*batch.columns[-2:]):
                 a = regular.values.to_numpy()
                 pairs = np.concatenate([a * np.int64(size_b) + same[a], others.values.to_numpy()])
                 at = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
                 found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-                rare = zip(*(x.tolist() for x in np.unique(pairs[~found], return_counts=True)))
+                rest.append(Counter(pairs[~found].tolist()))
                 at = at[found]
-                rows.append((len(pairs), n_best[at].sum(), n[at].sum(), [{"part": p, "times": t} for p, t in rare]))
-            types = [pa.int64()] * 3 + [pa.list_(part)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *map(pa.array, zip(*rows), types)], schema.names)
+                rows.append((len(pairs), n_best[at].sum(), n[at].sum()))
+            sums = np.array(rows, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *map(pa.array, sums), rest_array(rest, pa.int64())], schema.names)
 
     summed = add_rare_parts(aligned.mapInArrow(add_up, schema), table, ["n_best", "count_sum"])
     return summed.select(*keep, *RESULTS)
