@@ -166,9 +166,10 @@ class Aligner:
 
 
 def aligned_texts(docs: DataFrame, aligner: Broadcast, keep: Sequence[str], text: str) -> DataFrame:
-    """The columns `keep`, the numbers and the hash of each text, and its links: `same` and `pairs`."""
+    """The columns `keep`, the numbers and the hash of each text, and its
+    links: the A ids of those that follow from the vocabulary, and the codes of the others."""
     rows = docs.select(*keep, docs[text].alias("text to align"))
-    added = StructType.fromDDL("n_a long, n_b long, n_groups long, groups_sha256 string, same array<int>, pairs array<long>")
+    added = StructType.fromDDL("n_a long, n_b long, n_groups long, groups_sha256 string, `same links` array<int>, `other links` array<long>")
     schema = StructType(rows.schema.fields[:-1] + added.fields)
     nothing = Aligned("", 0, 0, 0, b"", b"")
 
@@ -204,8 +205,8 @@ def link_counts(aligned: DataFrame, aligner: Broadcast) -> DataFrame:
         a = np.flatnonzero(vector)
         yield pa.RecordBatch.from_arrays([pa.array(a * len(aligner.value.b_bytes) + same[a]), pa.array(vector[a])], ["part", "n"])
 
-    regular = aligned.select("same").mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    others = aligned.select(F.explode("pairs").alias("part")).groupBy("part").agg(F.count("*").alias("n"))
+    regular = aligned.select("same links").mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    others = aligned.select(F.explode("other links").alias("part")).groupBy("part").agg(F.count("*").alias("n"))
     both = regular.withColumn("same", F.lit(True)).unionByName(others.withColumn("same", F.lit(False)))
     return both.groupBy("part").agg(F.sum("n").alias("n"), F.max("same").alias("same"))
 
@@ -241,8 +242,8 @@ def align_tokenizers(
     table = stored(counts.join(F.broadcast(highest), b_id == F.col("b")).select("part", "n", "same", best, F.col("n").alias("count_sum")))
     frequent = frequent_parts(table, most_frequent, also=F.col("same")).sort_values("part")
     links = context.broadcast(tuple(frequent[c].to_numpy(np.int64) for c in ("part", "n_best", "n")))
-    own = StructType([f for f in aligned.schema.fields if f.name not in ("same", "pairs")])
-    added = StructType.fromDDL("n_links long, n_best long, count_sum long, rest array<struct<part: long, times: long>>")
+    own = StructType([f for f in aligned.schema.fields if f.name not in ("same links", "other links")])
+    added = StructType.fromDDL("n_links long, n_best long, count_sum long, `rare parts` array<struct<part: long, times: long>>")
     schema = StructType(own.fields + added.fields)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,14 +38,14 @@ def rest_array(rest: list[Counter], part: pa.DataType) -> pa.Array:
 
 
 def add_rare_parts(docs: DataFrame, table: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """`docs` without `rest`, each column in `sums` raised by what the parts in `rest` add.
+    """`docs` without `rare parts`, each column in `sums` raised by what these add.
 
-    `rest` is an array<struct<part, times>>; `table` has `part` and, for each of `sums`, a column
+    `rare parts` is an array<struct<part, times>>; `table` has `part` and, for each of `sums`, a column
     with what one occurrence adds.
     """
     docs = stored(docs.withColumn("row number", F.monotonically_increasing_id()))
-    parts = docs.select("row number", F.explode("rest").alias("rest")).select("row number", "rest.*")
+    parts = docs.select("row number", F.explode("rare parts").alias("rest")).select("row number", "rest.*")
     more = parts.join(table.select("part", *sums), "part").groupBy("row number")
     more = more.agg(*[F.sum(F.col("times") * F.col(c)).alias(f"more {c}") for c in sums])
     raised = {c: F.col(c) + F.coalesce(f"more {c}", F.lit(0)) for c in sums}
-    return docs.join(more, "row number", "left").select(*[raised[c].alias(c) if c in raised else c for c in docs.columns if c not in ("row number", "rest")])
+    return docs.join(more, "row number", "left").select(*[raised[c].alias(c) if c in raised else c for c in docs.columns if c not in ("row number", "rare parts")])

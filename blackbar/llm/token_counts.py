@@ -106,7 +106,7 @@ def count_tokens(
     shared, known = context.broadcast(cutter), context.broadcast(dict(zip(frequent["part"], frequent["n_tokens"].tolist())))
     keep = [c for c in keep if c.lower() != "n_tokens"]
     rows = docs.select(*keep, docs[text].alias("text to count"))
-    added = StructType.fromDDL("n_tokens long, rest array<struct<part: string, times: long>>")
+    added = StructType.fromDDL("n_tokens long, `rare parts` array<struct<part: string, times: long>>")
     schema = StructType(rows.schema.fields[:-1] + added.fields)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
