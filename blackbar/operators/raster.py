@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +70,13 @@ def painted_pixels(data: pd.Series, height: pd.Series, width: pd.Series, channel
     return pd.Series(out, dtype=object)
 
 
+def is_decoded() -> Column:
+    """Whether a raster has pixels, and exactly as many bytes as its size asks for."""
+    height, width, channels = (F.col(c).cast("long") for c in ("height", "width", "nChannels"))
+    whole = (height > 0) & (width > 0) & (channels > 0) & (F.octet_length("data") == height * width * channels)
+    return F.coalesce(whole, F.lit(False))
+
+
 def redact_rasters(rasters: DataFrame) -> DataFrame:
     """`rasters`: origin, height, width, nChannels, data and boxes array<struct<x1,
     y1,x2,y2>> (may be null or empty). Returns origin, width, height, n_boxes,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blackbar.functions.patterns import FORM_SSN, PREFIXED_SSN, SsnPattern
 from blackbar.functions.regex import with_matches
 from blackbar.operators.pages import current_page_keys, current_pages, with_page_text
+from blackbar.operators.sequence import attach_to_pages
 from blackbar.schemas import OCR_TEXTS
 from blackbar.sources import read_table
 
@@ -16,14 +17,19 @@ def ocr(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
     return read_table(spark, base, "ocr_pages", None if boxes else OCR_TEXTS)
 
 
-def deliveries(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
-    """OCR responses as delivered, with `words`, `text` and `skel`."""
-    return with_page_text(ocr(spark, base, boxes))
+def deliveries(spark: SparkSession, base: str, boxes: bool = False, docs: DataFrame | None = None) -> DataFrame:
+    """OCR responses as delivered, with `words`, `text` and `skel`; with `docs` (one row per
+    doc_key) only those of these documents, so that whatever is derived from a page is
+    derived for them alone."""
+    rows = ocr(spark, base, boxes)
+    if docs is not None:
+        rows = attach_to_pages(rows, docs.select("doc_key"), how="left_semi", keys=ocr(spark, base))
+    return with_page_text(rows)
 
 
-def pages(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
+def pages(spark: SparkSession, base: str, boxes: bool = False, docs: DataFrame | None = None) -> DataFrame:
     """Current pages with doc_key, page_no, width, height, ocr_at, Blocks, words, text."""
-    return current_pages(deliveries(spark, base, boxes))
+    return current_pages(deliveries(spark, base, boxes, docs))
 
 
 def page_keys(spark: SparkSession, base: str) -> DataFrame:

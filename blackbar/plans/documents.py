@@ -34,10 +34,10 @@ MISSING_FILE = "Input PDF not found"
 _JSON = {"ignoreNullFields": "false"}
 
 
-def page_facts(spark: SparkSession, base: str, boxes: bool = False) -> DataFrame:
-    """Current pages with prefixed matches `m`, touched words `t` and per-page counts:
-    n_entities, n_boxes (distinct begin words), n_boxes_overlap, text_page."""
-    df = with_matches(common.deliveries(spark, base, boxes), "text", PREFIXED_SSN, "m")
+def page_facts(spark: SparkSession, base: str, boxes: bool = False, docs: DataFrame | None = None) -> DataFrame:
+    """Current pages (of the documents `docs`, if given) with prefixed matches `m`, touched words
+    `t` and per-page counts: n_entities, n_boxes (distinct begin words), n_boxes_overlap, text_page."""
+    df = with_matches(common.deliveries(spark, base, boxes, docs), "text", PREFIXED_SSN, "m")
     df = with_touched(df, "m", "t")
     return current_pages(
         df.withColumn("n_entities", F.size("m").cast("int"))

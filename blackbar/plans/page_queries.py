@@ -92,9 +92,11 @@ def ocr_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
     """Pages delivered more than once: exact repeats told apart from re-runs.
 
     Rows are compared through two independent 64/32-bit hashes of all columns, so
-    the shuffle carries hashes instead of block arrays."""
+    the shuffle carries hashes instead of block arrays. The hashes are of JSON that keeps
+    nulls: those of the values alone take a null and an empty array for the same."""
     o = common.ocr(spark, base, boxes=True)
-    cols = ["doc_key", "page_no", "width", "height", "ocr_at", "Blocks"]
+    response = F.to_json(F.struct("width", "height", "Blocks"), {"ignoreNullFields": "false"})
+    cols = ["doc_key", "page_no", "ocr_at", response]
     row_id = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
     per_page = o.select(*PAGE_KEY, "ocr_at", F.col("Blocks").isNull().alias("null_blocks"), row_id.alias("rid"))
     return (
