@@ -1,15 +1,19 @@
-"""Removal of passages that an earlier document has too, by windows of lines.
-
-Lines that follow each other form windows, just long enough to count as a passage, which are
-far rarer than single lines. Windows start and end by the words of their own lines alone, so
-a passage of enough words is covered by the same windows in every document that has it,
-wherever it stands there and however often. A line goes if one of its windows is in an
-earlier document; the earliest document with a passage always keeps it. The work grows with
-the number of windows, however many documents share one.
+"""Removal of passages that an earlier document has too, by aligning pairs of documents.
+
+Documents that overlap are found through rare hashes that they share: single lines may be in very
+many documents, so lines that follow each other form windows, just long enough to count as a
+passage. Windows start and end by the words of their own lines alone, so a passage of enough
+words is covered by the same windows in every document that has it. Each window leads to
+the earliest document with it; a passage in thousands of documents thus makes as many pairs,
+not their square. A pair is aligned by patience diff: the longest series of shared windows in the
+same order in both documents are the anchors, and the blocks around them grow while the lines
+are equal. These blocks go from the later document. What is left, such as passages in another
+order, is aligned again until the two share no more windows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -45,15 +49,15 @@ def _runs(numbers: Iterable[int]) -> list[list[int]]:
     return runs
 
 
-def windows(lines: list[dict], min_words: int = MIN_WORDS) -> dict[int, set[int]]:
-    """The places of the lines in each window of one document, by a hash of the window.
+def window_places(lines: list[dict], min_words: int = MIN_WORDS) -> dict[int, list[range]]:
+    """The places of the lines of each window of one document, by a hash of the window.
 
     `lines` are the document's shared lines: hash, places and words. A window is the shortest
     stretch of them from one line on, or up to one line, that has enough words. Each line of a
     common block of enough words is in a window that lies within the block.
     """
     at = {place: line for line in lines for place in line["places"]}
-    found: dict[int, set[int]] = defaultdict(set)
+    found: dict[int, list[range]] = defaultdict(list)
     for run in _runs(at):
         hashes = np.array([at[i]["hash"] for i in run], np.int64)
         upto = np.cumsum([0, *(at[i]["words"] for i in run)])
@@ -61,16 +65,56 @@ def windows(lines: list[dict], min_words: int = MIN_WORDS) -> dict[int, set[int]
         starts = np.searchsorted(upto, upto[1:] - min_words, side="right") - 1
         spans = {(i, int(end)) for i, end in enumerate(ends) if end < len(upto)}
         spans |= {(int(start), i + 1) for i, start in enumerate(starts) if start >= 0}
-        for start, end in spans:
-            found[xxhash.xxh64_intdigest(hashes[start:end].tobytes()) - (1 << 63)].update(run[start:end])
+        for start, end in sorted(spans):
+            found[xxhash.xxh64_intdigest(hashes[start:end].tobytes()) - (1 << 63)].append(range(run[start], run[end - 1] + 1))
     return dict(found)
 
 
-def repeated_lines(lines: list[dict], repeated: Iterable[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """(line number, hash) of the lines of one document that go: those in a `repeated` window."""
-    own = windows(lines, min_words)
-    hash_at = {place: line["hash"] for line in lines for place in line["places"]}
-    return [(i, hash_at[i]) for i in sorted(set().union(*(own[w] for w in repeated)))]
+def _in_order(anchors: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest series of anchors that goes back in neither document (patience sorting)."""
+    ordered = sorted(anchors)
+    tops: list[int] = []
+    last: list[int] = []  # the anchor on top of each pile
+    before: list[int] = []
+    for i, (_, there) in enumerate(ordered):
+        pile = bisect_right(tops, there)
+        before.append(last[pile - 1] if pile else -1)
+        tops[pile : pile + 1] = [there]
+        last[pile : pile + 1] = [i]
+    series, i = [], last[-1] if last else -1
+    while i >= 0:
+        series.append(ordered[i])
+        i = before[i]
+    return series[::-1]
+
+
+def repeated_lines(here: list[dict], there: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """(line number, hash) of the lines in blocks of enough words that another document has as well.
+
+    A window that the two hold unequally often is matched at each of its places here.
+    """
+    hash_here = {i: line["hash"] for line in here for i in line["places"]}
+    hash_there = {i: line["hash"] for line in there for i in line["places"]}
+    others = window_places(there, min_words)
+    anchors = [
+        (own, others[window][min(k, len(others[window]) - 1)].start)
+        for window, places in window_places(here, min_words).items()
+        if window in others
+        for k, own in enumerate(places)
+    ]
+    gone: set[int] = set()
+    while anchors:
+        aligned: dict[int, int] = {}
+        for start, other in _in_order((own.start, other) for own, other in anchors):
+            if aligned.get(start) == other:  # within a block that has grown already
+                continue
+            for i, j, step in ((start, other, 1), (start - 1, other - 1, -1)):
+                while i in hash_here and hash_here[i] == hash_there.get(j):
+                    aligned[i] = j
+                    i, j = i + step, j + step
+        gone |= aligned.keys()
+        anchors = [(own, other) for own, other in anchors if not gone.issuperset(own)]
+    return [(i, hash_here[i]) for i in sorted(gone)]
 
 
 def without_lines(text: str, gone: Iterable[tuple[int, int]]) -> str:
@@ -98,11 +142,11 @@ def lines_to_remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def own_windows(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda x: list(windows(list(x), min_words)))
+        return lines.map(lambda x: list(window_places(list(x), min_words)))
 
     @F.pandas_udf("array<struct<number: int, hash: long>>")
-    def in_windows(lines: pd.Series, repeated: pd.Series) -> pd.Series:
-        found = (repeated_lines(list(x), r, min_words) for x, r in zip(lines, repeated))
+    def align(here: pd.Series, there: pd.Series) -> pd.Series:
+        found = (repeated_lines(list(x), list(y), min_words) for x, y in zip(here, there))
         return pd.Series([[{"number": i, "hash": h} for i, h in gone] for gone in found], dtype=object)
 
     lines = stored(docs.where("doc_id is not null").select("doc_id", F.explode(index(docs["text"])).alias("line")).select("doc_id", "line.*"))
@@ -112,13 +156,16 @@ def lines_to_remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     held = stored(by_document.select("doc_id", F.explode(own_windows("lines")).alias("window")))
     first = held.groupBy("window").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest")).where("earlier < latest")
-    repeated = (
-        held.join(stored(first.drop("latest")), "window")
-        .where("earlier < doc_id")
+    pairs = held.join(stored(first.drop("latest")), "window").where("earlier < doc_id").select("doc_id", "earlier").distinct()
+    there = by_document.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("there"))
+    return (
+        stored(pairs)
+        .join(there, "earlier")
+        .join(by_document, "doc_id")
+        .select("doc_id", F.explode(align("lines", "there")).alias("line"))
         .groupBy("doc_id")
-        .agg(F.collect_list("window").alias("repeated"))
+        .agg(F.collect_set("line").alias("gone"))
     )
-    return by_document.join(repeated, "doc_id").select("doc_id", in_windows("lines", "repeated").alias("gone"))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -182,6 +182,31 @@ def test_windows_cover_every_stretch_of_enough_words():
         start = rng.randrange(len(words))
         block = range(start, rng.randrange(start, len(words)) + 1)
         rows = lambda places: [{"hash": i, "places": [i], "words": words[i]} for i in places]
-        in_both = line_dedup.windows(rows(range(len(words)))).keys() & line_dedup.windows(rows(block)).keys()
-        covered = set().union(*(line_dedup.windows(rows(block))[w] for w in in_both))
+        whole, part = line_dedup.window_places(rows(range(len(words)))), line_dedup.window_places(rows(block))
+        covered = {i for w in whole.keys() & part.keys() for places in part[w] for i in places}
         assert covered == (set(block) if sum(words[i] for i in block) >= 50 else set())
+
+
+def common_lines(here, there):
+    """Places of all lines here in a stretch of 50 words or more that is there too."""
+    gone = set()
+    for i in range(len(here)):
+        for j in range(len(there)):
+            n = 0
+            while i + n < len(here) and j + n < len(there) and here[i + n] == there[j + n]:
+                n += 1
+            if sum(len(line.split()) for line in here[i : i + n]) >= 50:
+                gone.update(range(i, i + n))
+    return gone
+
+
+def test_repeated_passages_equal_all_common_stretches(spark):
+    """Made-up documents of few different lines, so that passages repeat, overlap and change order."""
+    rng = random.Random(8)
+    lines = [" ".join(f"{c}{i}" for i in range(n)) for c, n in zip("abcdefgh", (3, 9, 17, 20, 26, 30, 49, 55))]
+    docs = [[rng.choice(lines) for _ in range(rng.randrange(1, 14))] for _ in range(60)]
+    docs += [docs[3], [*docs[4], *docs[5]], docs[6] * 40]
+    found = line_dedup.without_repeated_passages(documents(spark, ["\n".join(d) for d in docs])).orderBy("doc_id").collect()
+    for k, row in enumerate(found):
+        gone = set().union(*(common_lines(docs[k], earlier) for earlier in docs[:k]))
+        assert row["text"] == "\n".join(line for i, line in enumerate(docs[k]) if i not in gone)
