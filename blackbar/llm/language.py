@@ -120,7 +120,8 @@ class LanguageModel:
         group: list[list[str]] = []
         words = 0
         for text in texts:
-            group.append(WORD.findall(text.lower()) if text and self.languages else [])
+            found = WORD.findall(text.lower()) if text and self.languages else []
+            group.append([w for w in found if w.isalpha() or any(map(str.isalpha, w))])  # not numbers such as ½
             words += len(group[-1])
             if words >= GROUP_WORDS:
                 yield from self._best(group)

@@ -21,7 +21,6 @@ from blackbar.session import stored
 
 WINDOW = 1024
 DICTIONARY_BYTES = 110_000
-SNIPPET_CHARS = 4000
 SAMPLE_PER_CLASS = 4000
 ACCEPTED = 0.3  # the least score of a document worth keeping
 
@@ -100,8 +99,8 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on (doc_id, text) and (doc_id, quality), on about `per_class` documents of each class.
 
-    The sample is drawn by a hash of doc_id. Half of it makes the dictionaries, from a
-    stretch of each text; the other half, scored over whole texts, fits the curve. There each
+    The sample is drawn by a hash of doc_id. Half of it makes the dictionaries, the
+    other half fits the curve, both with whole texts. In the curve each
     document counts for all those of its class that it stands for, so scores follow the
     balance of the labels, whatever the size of the sample. Labels other than 0 and 1, labels
     without a document and null texts are ignored. With no labelled document of one class,
@@ -111,14 +110,13 @@ def fit_quality(
     n = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(10**12)) / 10**12
     share = {q: min(1.0, per_class / max(1, n.get(q, 0))) for q in (0, 1)}
-    chosen = labels.where(place < F.when(F.col("quality") == 1, share[1]).otherwise(share[0])).limit(4 * per_class)
+    chosen = labels.where(place < F.when(F.col("quality") == 1, share[1]).otherwise(share[0]))
     sample = stored(
         docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
     )
-    start = F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - SNIPPET_CHARS)).cast("int")
-    snippets = sample.where("half = 0").select("quality", F.substring("text", start, SNIPPET_CHARS).alias("part")).collect()
-    texts = {q: [r["part"] for r in snippets if r["quality"] == q] for q in (0, 1)}
+    known = sample.where("half = 0").select("quality", "text").collect()
+    texts = {q: [r["text"] for r in known if r["quality"] == q] for q in (0, 1)}
     if not texts[0] or not texts[1]:
         return QualityModel(b" " * 8, b" " * 8, 0.0, 0.0)
     model = QualityModel(_dictionary(texts[1]), _dictionary(texts[0]))

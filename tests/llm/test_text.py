@@ -58,7 +58,7 @@ def test_languages(spark, vocabulary):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices(words[lang].split(), k=12)), lang) for i, lang in enumerate(["en", "de"] * 40)]
     model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary)
-    asked = documents(spark, [None, "", "123 !", "This house", "Dieses Haus"])
+    asked = documents(spark, [None, "", "123 ! ½ ² Ⅷ", "This house", "Dieses Haus"])
     found = language.with_language(asked, model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in found] == ["und", "und", "und", "en", "de"]
     assert all(0 <= r["score"] <= 1 for r in found)
