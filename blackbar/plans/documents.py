@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackbar.functions.keys import INBOX_BUCKET, basename, folder, is_pdf_name
+from blackbar.functions.keys import INBOX_BUCKET, folder, is_pdf_name
 from blackbar.functions.patterns import FORM_SSN, PREFIXED_SSN
 from blackbar.functions.regex import MASK_CHAR, running_sum, with_matches
 from blackbar.operators.detect import entity_list
@@ -24,11 +24,10 @@ from blackbar.operators.pages import PAGE_KEY, current_pages
 from blackbar.operators.sequence import ordered_collect, ordered_concat
 from blackbar.operators.spans import distinct_words, masked_text, with_each, with_touched
 from blackbar.plans import common
-from blackbar.session import stored
+from blackbar.session import job_dir, stored
+from blackbar.sinks import ALERT_PREFIX, new_run, publish_alerts, write_objects
 from blackbar.sources import read_table
 
-ALERT_SUBJECT = "SSN Found on Document!"
-ALERT_PREFIX = "SSN Found on Document: "
 PROCESSED_MESSAGE = "PDF processed successfully"
 MISSING_FILE = "Input PDF not found"
 _JSON = {"ignoreNullFields": "false"}
@@ -166,59 +165,49 @@ def exposed_after_redaction(spark: SparkSession, base: str, threshold: float = 0
     return _valid_keys(spark, base, per_doc).select("doc_key", "n_ssns", "n_exposed")
 
 
-def output_manifest(spark: SparkSession, base: str) -> DataFrame:
-    """Output object name and headers of each redacted PDF."""
-    valid = _valid_keys(spark, base, page_counts(common.page_keys(spark, base)))
-    return valid.select(
-        "doc_key",
-        F.concat(F.lit("documents/"), "doc_key").alias("output_key"),
-        F.lit("application/pdf").alias("content_type"),
-        F.concat(F.lit('attachment; filename="'), basename(F.col("doc_key")), F.lit('"')).alias("content_disposition"),
-    )
-
-
-def _sidecar(spark: SparkSession, base: str, page_json: DataFrame, suffix: str) -> DataFrame:
-    """Per valid PDF, its page JSON elements joined in page order into one array, written to
-    the scratch folder under its sidecar key. Validity reads the page count of the assembled bodies, so pages are scanned once."""
+def _sidecar(spark: SparkSession, base: str, page_json: DataFrame, suffix: str, out_dir: str) -> DataFrame:
+    """Per valid PDF, its page JSON elements joined in page order into one array, written to a
+    file below `out_dir` under its sidecar key. Validity reads the page count of the assembled bodies, so pages are scanned once."""
     bodies = ordered_concat(page_json, "doc_key", "page_no", "j", ",").withColumnRenamed("n", "n_pages")
-    sidecars = _valid_keys(spark, base, bodies).select(
+    sidecars = stored(_valid_keys(spark, base, bodies).select(
         "doc_key",
         F.concat(F.lit("documents/"), "doc_key", F.lit(suffix)).alias("sidecar_key"),
         "n_pages",
         F.concat(F.lit("["), "joined", F.lit("]")).alias("body"),
-    )
-    return stored(sidecars)
+    ))
+    write_objects(sidecars.select(F.col("sidecar_key").alias("object_key"), F.lit(1).alias("part_no"), F.col("body").alias("text")), out_dir)
+    return sidecars
 
 
-def pii_sidecar(spark: SparkSession, base: str) -> DataFrame:
-    """Per valid PDF, the JSON list of per-page prefixed-detector responses."""
+def pii_sidecar(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per valid PDF, the JSON list of per-page prefixed-detector responses, also written as a file."""
     p = common.matched_pages(spark, base)
     page_json = p.select(*PAGE_KEY, F.to_json(F.struct(entity_list("m_prefixed", with_text=False).alias("Entities")), _JSON).alias("j"))
-    return _sidecar(spark, base, page_json, "_pii.json")
+    return _sidecar(spark, base, page_json, "_pii.json", out_dir or job_dir(spark, "pii-sidecar", base))
 
 
 def _blocks_or_empty(blocks: Column, dtype) -> Column:
     return F.coalesce(blocks, F.array().cast(dtype))
 
 
-def ocr_sidecar(spark: SparkSession, base: str) -> DataFrame:
-    """Per valid PDF, the JSON list of its pages' OCR responses, unredacted."""
+def ocr_sidecar(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per valid PDF, the JSON list of its pages' OCR responses, unredacted, also written as a file."""
     p = current_pages(common.ocr(spark, base, boxes=True))
     dtype = p.schema["Blocks"].dataType
     page_json = p.select(
         *PAGE_KEY, F.to_json(F.struct(_blocks_or_empty(F.col("Blocks"), dtype).alias("Blocks")), _JSON).alias("j")
     )
-    return _sidecar(spark, base, page_json, "_textract.json")
+    return _sidecar(spark, base, page_json, "_textract.json", out_dir or job_dir(spark, "ocr-sidecar", base))
 
 
 def masked_blocks(df: DataFrame, covered_col: str) -> Column:
     """Blocks with the text of covered words masked (U+2588 per code point), and the
     same code points masked in the LINE blocks holding them; all blocks keep their place.
 
-    Words are numbered in block order among WORD blocks; lines are placed on the page
-    text by their running offsets (a LINE's text is its words joined by spaces), and
-    take the masked page text at that place. A line whose text is not found there
-    is masked whole when the page has any covered word (fail closed)."""
+    Words are numbered in block order among WORD blocks. A LINE's text is its words joined by
+    spaces, so a line stands where the page text spells it in whole words: at or after the end of the line
+    before it, or else anywhere. It takes the masked page text at that place. A line that the
+    page text does not spell is masked whole if it holds the text of a covered word."""
     blocks = F.coalesce(F.col("Blocks"), F.array().cast(df.schema["Blocks"].dataType))
     covered = F.col(covered_col)
     words = F.filter(blocks, lambda b: b["BlockType"] == "WORD")
@@ -228,20 +217,18 @@ def masked_blocks(df: DataFrame, covered_col: str) -> Column:
         return F.when(F.array_contains(pair["v"], i), F.repeat(F.lit(MASK_CHAR), F.length(text))).otherwise(text)
 
     masked_words = F.transform(with_each(words, covered), mask_word)
+    hidden = F.transform(with_each(covered, words), lambda p: F.get(p["v"], p["x"])["Text"])
     word_numbers = running_sum(F.transform(blocks, lambda b: F.when(b["BlockType"] == "WORD", 1).otherwise(0)))
-    line_ends = running_sum(
-        F.transform(blocks, lambda b: F.when(b["BlockType"] == "LINE", F.coalesce(F.length(b["Text"]), F.lit(0)) + 1).otherwise(0))
-    )
-    places = F.zip_with(word_numbers, line_ends, lambda w, e: F.struct(w.alias("word"), e.alias("end")))
-    placed = F.zip_with(blocks, places, lambda b, p: F.struct(b.alias("b"), p["word"].alias("word"), p["end"].alias("end")))
-    page = F.struct(F.col("text").alias("t"), masked_words.alias("words"), F.array_join(masked_words, " ").alias("mt"))
+    lines = F.transform(blocks, lambda b: F.when(b["BlockType"] == "LINE", b["Text"]))
+    places = F.zip_with(word_numbers, line_starts(lines, F.col("text")), lambda w, s: F.struct(w.alias("word"), s.alias("start")))
+    placed = F.zip_with(blocks, places, lambda b, p: F.struct(b.alias("b"), p["word"].alias("word"), p["start"].alias("start")))
+    page = F.struct(F.filter(hidden, lambda t: t != "").alias("hidden"), masked_words.alias("words"), F.array_join(masked_words, " ").alias("mt"))
 
     def mask_block(pair: Column) -> Column:
-        b, page = pair["x"]["b"], pair["v"]
+        b, start, page = pair["x"]["b"], pair["x"]["start"], pair["v"]
         length = F.length(b["Text"])
-        start = pair["x"]["end"] - length - 1
-        line = F.when(F.substring(page["t"], start + 1, length) == b["Text"], F.substring(page["mt"], start + 1, length)).otherwise(
-            F.repeat(F.lit(MASK_CHAR), length)
+        line = F.when(start > 0, F.substring(page["mt"], start, length)).when(
+            F.exists(page["hidden"], lambda t: F.contains(b["Text"], t)), F.repeat(F.lit(MASK_CHAR), length)
         )
         text = F.when(b["BlockType"] == "WORD", F.get(page["words"], pair["x"]["word"] - 1)).when(b["BlockType"] == "LINE", line)
         return b.withField("Text", F.when(b["Text"].isNotNull(), F.coalesce(text, b["Text"])))
@@ -249,23 +236,40 @@ def masked_blocks(df: DataFrame, covered_col: str) -> Column:
     return F.when(F.size(covered) > 0, F.transform(with_each(placed, page), mask_block)).otherwise(blocks)
 
 
-def ocr_sidecar_masked(spark: SparkSession, base: str) -> DataFrame:
+def line_starts(lines: Column, text: Column) -> Column:
+    """For each of `lines` the place (from 1) at which `text` spells it in whole words, or 0.
+
+    Lines are looked for in order, each from the end of the one before, and those not found there from
+    the beginning. Nulls have no place."""
+
+    def step(acc: Column, pair: Column) -> Column:
+        line = F.concat(F.lit(" "), pair["x"], F.lit(" "))
+        ahead = F.position(line, pair["v"], acc["next"])
+        at = F.coalesce(F.when(ahead > 0, ahead).otherwise(F.position(line, pair["v"], F.lit(1))), F.lit(0))
+        after = F.when(at > 0, at + F.length(pair["x"]) + 1).otherwise(acc["next"])
+        return F.struct(after.alias("next"), F.concat(acc["starts"], F.array(at)).alias("starts"))
+
+    first = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(with_each(lines, F.concat(F.lit(" "), text, F.lit(" "))), first, step, lambda acc: acc["starts"])
+
+
+def ocr_sidecar_masked(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """OCR sidecar with every word overlapping a prefixed SSN match masked, in its
-    WORD block and in the LINE block that holds it."""
+    WORD block and in the LINE block that holds it; also written as a file."""
     df = page_facts(spark, base, boxes=True)
     df = df.withColumn("covered", F.transform(distinct_words("t", "overlap"), lambda w: w["pos"]))
     page_json = df.select(*PAGE_KEY, F.to_json(F.struct(masked_blocks(df, "covered").alias("Blocks")), _JSON).alias("j"))
-    return _sidecar(spark, base, page_json, "_textract.json").drop("n_pages")
+    out_dir = out_dir or job_dir(spark, "ocr-sidecar-masked", base)
+    return _sidecar(spark, base, page_json, "_textract.json", out_dir).drop("n_pages")
 
 
-def alerts(spark: SparkSession, base: str) -> DataFrame:
-    """One alert per valid PDF whose pages hold a prefixed SSN match."""
+def alerts(spark: SparkSession, base: str, out_dir: str | None = None, publish=None) -> DataFrame:
+    """Publish one alert per valid PDF whose pages hold a prefixed SSN match; `publish` may replace the
+    alerts table. Failures are recorded and do not end the run."""
     p = common.matched_pages(spark, base)
     hits = p.groupBy("doc_key").agg(F.sum(F.size("m_prefixed")).alias("n"), F.count(F.lit(1)).cast("int").alias("n_pages"))
     valid = valid_pdf_keys(read_table(spark, base, "doc_files"), hits)
-    return valid.where("n > 0").select(
-        "doc_key", F.lit(ALERT_SUBJECT).alias("subject"), F.concat(F.lit(ALERT_PREFIX), "doc_key").alias("message")
-    )
+    return publish_alerts(valid.where("n > 0"), ALERT_PREFIX, out_dir or job_dir(spark, "alerts", base), new_run(), publish)
 
 
 def validity_gate(spark: SparkSession, base: str) -> DataFrame:

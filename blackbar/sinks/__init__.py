@@ -1,5 +1,17 @@
-"""Writers for job outputs: keyed tables that later runs overwrite by key."""
+"""Writers for job outputs: keyed tables that later runs overwrite by key, objects as files, and alerts."""
 
+from blackbar.sinks.alerts import ALERT_PREFIX, publish_alerts, publish_new_alerts
 from blackbar.sinks.keyed import new_run, read_current, read_outputs, read_run, write_run
+from blackbar.sinks.objects import write_objects
 
-__all__ = ["new_run", "read_current", "read_outputs", "read_run", "write_run"]
+__all__ = [
+    "ALERT_PREFIX",
+    "new_run",
+    "publish_alerts",
+    "publish_new_alerts",
+    "read_current",
+    "read_outputs",
+    "read_run",
+    "write_objects",
+    "write_run",
+]

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from blackbar.plans import documents, intake
+from blackbar.plans import documents, intake, jobs
 from tests import brute
 from tests.conftest import dataset
 
@@ -72,7 +72,7 @@ def test_output_manifest_equals_python(spark, name):
         if key.lower().endswith(".pdf") and f["content"].startswith(b"%PDF-") and pages.get(key, 0) >= 1:
             base_name = key.rsplit("/", 1)[-1]
             want.add((key, "documents/" + key, "application/pdf", f'attachment; filename="{base_name}"'))
-    got = [tuple(r) for r in documents.output_manifest(spark, base).collect()]
+    got = [tuple(r) for r in jobs.output_manifest(spark, base).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
 
