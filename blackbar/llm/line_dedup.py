@@ -183,8 +183,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
         return pd.Series([t if t is None or g is None else without_lines(t, g) for t, g in zip(texts, pairs)], dtype=object)
 
     gone = stored(lines_to_remove(docs, min_words)).withColumnRenamed("doc_id", "cut_id")
-    loses = F.col("gone").isNotNull()  # only these texts go through Python
-    text = F.when(loses, cut(F.when(loses, docs["text"]), F.col("gone"))).otherwise(docs["text"])
-    removed = F.when(loses, F.size("gone")).otherwise(0)
+    loses = gone["gone"].isNotNull()  # only these texts go through Python
+    text = F.when(loses, cut(F.when(loses, docs["text"]), gone["gone"])).otherwise(docs["text"])
+    removed = F.when(loses, F.size(gone["gone"])).otherwise(0)
     kept = {c: docs[c] for c in docs.columns} | {"text": text.alias("text"), "removed_lines": removed.alias("removed_lines")}
     return docs.join(gone, docs["doc_id"] == gone["cut_id"], "left").select(*kept.values())

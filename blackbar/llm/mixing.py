@@ -204,6 +204,6 @@ def mixed_documents(
     )
     columns = [docs[c] for c in docs.columns]
     repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(
-        F.struct(*columns).alias("doc"), F.explode(F.array_repeat(F.lit(1), F.col("copies")))
+        F.struct(*columns).alias("doc"), F.explode(F.array_repeat(F.lit(1), taken["copies"]))
     )
     return repeated.select("doc.*")

@@ -124,8 +124,10 @@ def linked(points: np.ndarray, near: int) -> np.ndarray:
         division = _division(points[rows], near) if len(rows) > LEAF_ROWS else None
         if division is not None:
             far = _distance(points[rows], division[0])
-            todo += [rows[far <= division[1]], rows[far > division[1] - near]]
-            continue
+            sides = [rows[far <= division[1]], rows[far > division[1] - near]]
+            if sum(len(side) ** 2 for side in sides) < len(rows) ** 2:  # else both would compare most rows
+                todo += sides
+                continue
         while len(rows):  # one group after another, each row compared with those not yet reached
             reached, rows = [int(rows[0])], rows[1:]
             for i in reached:

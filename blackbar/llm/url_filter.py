@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url") -> DataFra
     URL. Entries with a null host or path are ignored. Repeated rows are all judged.
     """
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    urls = with_host_and_path(pages, url).select(*kept, "host", "path")
+    urls = with_host_and_path(pages, url).select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), "host", "path")
     entries = (
         listed.where("host is not null and path is not null")
         .select(F.col("host").alias("listed_host"), F.col("path").alias("start"), "action", F.concat("host", _folder(F.col("path"))).alias("key"))
@@ -95,7 +95,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url") -> DataFra
         F.max(F.size(F.split("start", "/")) - 1).alias("folders"),
     ).first()
     if not size.n:
-        return urls.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
+        return urls.select("page.*", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
     blocks = min(MAX_BLOCKS, -(-size.n // ENTRIES_PER_BLOCK))
 
     seen = F.broadcast(bloom_filter(entries, "key", blocks))
@@ -120,5 +120,5 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url") -> DataFra
         )
     )
     return urls.join(decided, ["host", "path"], "left").select(
-        *kept, "host", "path", "found.rule", F.coalesce("found.verdict", F.lit("allow")).alias("verdict")
+        "page.*", "host", "path", "found.rule", F.coalesce("found.verdict", F.lit("allow")).alias("verdict")
     )
