@@ -48,7 +48,7 @@ def event_records(events: DataFrame) -> DataFrame:
     )
 
 
-def _named_keys(records: Column) -> Column:
+def named_keys(records: Column) -> Column:
     """Distinct (bucket, decoded key) structs of an event's Records array."""
     return F.array_distinct(
         F.transform(
@@ -66,7 +66,7 @@ def event_keys(events: DataFrame) -> DataFrame:
     counts once for that event; the distinct is taken inside the event row, so a
     stream needs no state for it."""
     good = parse_events(events).where("good")
-    return good.select("event_id", "received_at", F.explode(_named_keys(F.col("parsed.Records"))).alias("p")).select(
+    return good.select("event_id", "received_at", F.explode(named_keys(F.col("parsed.Records"))).alias("p")).select(
         "event_id", "received_at", "p.bucket", "p.key"
     )
 
@@ -82,7 +82,7 @@ def event_items(events: DataFrame, with_detail: bool = False) -> DataFrame:
     parsed = parse_events(events)
     item = "struct<bucket:string,key:string,bad_id:bigint,detail:string>"
     named = F.transform(
-        _named_keys(F.col("parsed.Records")),
+        named_keys(F.col("parsed.Records")),
         lambda p: F.struct(
             p["bucket"].alias("bucket"),
             p["key"].alias("key"),
@@ -109,7 +109,7 @@ def event_key_counts(events: DataFrame) -> DataFrame:
     and each of its records is counted exactly once over all rows), from one pass
     over the events with map-side partial aggregation."""
     parsed = parse_events(events)
-    keys = F.when(F.col("good"), _named_keys(F.col("parsed.Records")))
+    keys = F.when(F.col("good"), named_keys(F.col("parsed.Records")))
     n_rec = F.when(F.col("good"), F.size("parsed.Records")).otherwise(F.lit(0))
     rows = parsed.select(n_rec.alias("n_rec"), F.posexplode_outer(keys).alias("pos", "p"))
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
