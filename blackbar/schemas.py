@@ -147,6 +147,7 @@ EVENT_RECORD = T.StructType(
                         T.StructType(
                             [
                                 T.StructField("key", T.StringType()),
+                                T.StructField("size", T.StringType()),  # any JSON value, so that an odd size does not spoil the event
                                 T.StructField("sequencer", T.StringType()),
                             ]
                         ),
