@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 WORDS = ["w0", "w1", "w2", "w3"]
 ENTRIES_PER_BLOCK = 16  # of 256 bits each
-MAX_BLOCKS = 1 << 18  # 10 MB when broadcast; a longer list fills the blocks more densely
+BROADCAST_BLOCKS = 1 << 18  # 10 MB; the filter of a longer list is joined instead of sent to every task
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -96,12 +96,16 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url") -> DataFra
     ).first()
     if not size.n:
         return urls.select("page.*", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
-    blocks = min(MAX_BLOCKS, -(-size.n // ENTRIES_PER_BLOCK))
-
-    seen = F.broadcast(bloom_filter(entries, "key", blocks))
+    blocks = -(-size.n // ENTRIES_PER_BLOCK)
+
+    seen = bloom_filter(entries, "key", blocks)
+    candidates = urls.select("host", "path", F.explode(_candidates(size.labels, size.folders)).alias("key"))
+    if blocks <= BROADCAST_BLOCKS:
+        seen = F.broadcast(seen)
+    else:
+        candidates = candidates.distinct()  # before they are shuffled: many pages share a host and path
     possible = (
-        urls.select("host", "path", F.explode(_candidates(size.labels, size.folders)).alias("key"))
-        .withColumn("block", _block(F.col("key"), blocks))
+        candidates.withColumn("block", _block(F.col("key"), blocks))
         .join(seen, "block")
         .where(reduce(and_, [F.col(w).bitwiseAND(b) == b for w, b in _word_bits(F.col("key")).items()]))
         .select("host", "path", "key")

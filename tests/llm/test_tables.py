@@ -28,7 +28,9 @@ def test_placement_keeps_all_rows(spark):
     assert len({r["slot"] for r in placed}) <= 3
 
 
-def test_urls_equal_a_plain_search(spark):
+@pytest.mark.parametrize("broadcast_blocks", [url_filter.BROADCAST_BLOCKS, 0])
+def test_urls_equal_a_plain_search(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(url_filter, "BROADCAST_BLOCKS", broadcast_blocks)
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.b", "/x", "block"), ("b", "", "allow"), (None, "/", "block")]
     urls = [None, "", "no scheme", "http://", "http://NET/", "http://net", "https://a.example.net/en/1?q#f", "http://example.net/de/",
             "http://xa.b/xy", "http://a.b/xy/z", "http://c.a.b/y", "http://" + "a." * 500 + "net/" + "d/" * 500, "http://net/", "http://net/"]
