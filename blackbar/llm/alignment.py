@@ -11,13 +11,14 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -35,8 +36,8 @@ from blackbar.session import stored
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 SPACES_MEET = re.compile(r"\s(?= )| (?=\s|$)")
-KNOWN_WORDS = 200_000  # twice as many are kept
-ROWS_AT_ONCE = 256
+KNOWN_LETTERS = 500_000  # of the words that are remembered; twice as many are kept
+BYTES_AT_ONCE = 300_000  # of texts, besides the last one
 RESULTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
 
@@ -85,11 +86,14 @@ class Aligner:
         self.b_bytes = [self._piece_bytes(i) for i in range(self.second.vocab_size())]
         bytes_first = sorted(range(len(self.b_bytes)), key=self.second.is_byte, reverse=True)
         ids = {self.b_bytes[i]: i for i in bytes_first}  # a piece goes before a single byte
-        self.same = [ids.get(p, -1) for p in self.a_bytes]
+        self.same = np.array([ids.get(p, -1) for p in self.a_bytes])
+        self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
+        self.marked_ids = np.array([[f"{i}{m}" for i in range(max(len(self.a_bytes), len(self.b_bytes)))] for m in ",|;\n"], object)
         # the same tokenizer, three times as fast, for texts whose letters and digits both know
         self.quick = tiktoken.Encoding("A", pat_str=WORDS, mergeable_ranks={p: i for i, p in enumerate(self.a_bytes) if p}, special_tokens={})
         self.known: dict[str, Aligned | None] = {}
         self.older: dict[str, Aligned | None] = {}
+        self.letters = 0  # of the words in `known`
 
     def __reduce__(self):
         return Aligner, (self.a, self.b)
@@ -113,56 +117,67 @@ class Aligner:
 
         Words are aligned once and remembered until they have not been met for long.
         """
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
+        if self.letters > KNOWN_LETTERS:
+            self.known, self.older, self.letters = {}, self.known, 0
         known, older = self.known, self.older
         new = {w for w in words if w not in known}
+        self.letters += sum(map(len, new))
         known.update({w: older[w] for w in new if w in older})
-        new = [w for w in new if w not in known]
-        known.update({w: self._align(w, self._first_ids(f" {w}"), b) for w, b in zip(new, self.second.encode(new, num_threads=1))})
+        known.update(self._align([w for w in new if w not in known]))
         return [known[w] for w in words]
 
-    def _first_ids(self, text: str) -> list[int]:
-        if UNUSUAL.search(text):
-            return self.first.encode(text, add_special_tokens=False).ids
-        return self.quick.encode_ordinary(text)
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> Aligned | None:
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == f" {word}".encode():
-            return None
-        size_b, follows = len(self.b_bytes), self.same
-        groups: list[str] = []
-        same: list[int] = []
-        pairs: list[int] = []
-        others = iter(zip(b, map(len, b_parts)))
-        b_id, left = next(others)  # the current token of B, and its bytes that are not covered yet
-        text = ""  # of the group that is open
-        for a_id, length in zip(a, map(len, a_parts)):
-            if length == left and not text:
-                groups.append(f"{a_id}|{b_id}")
-                if follows[a_id] == b_id:
-                    same.append(a_id)
-                else:
-                    pairs.append(a_id * size_b + b_id)
-                b_id, left = next(others, (0, 0))
-                continue
-            # text holds "a1,a2|b1,b2" with the current token of B as its last one
-            first, _, second = text.partition("|")
-            first, second = (f"{first},{a_id}", second) if text else (f"{a_id}", f"{b_id}")
-            pairs.append(a_id * size_b + b_id)
-            while length > left:
-                length -= left
-                b_id, left = next(others)
-                second += f",{b_id}"
-                pairs.append(a_id * size_b + b_id)
-            left -= length
-            text = f"{first}|{second}"
-            if not left:
-                groups.append(text)
-                text = ""
-                b_id, left = next(others, (0, 0))
-        return Aligned(";".join(groups), len(a), len(b), len(groups), array("i", same).tobytes(), array("q", pairs).tobytes())
+    def _first_ids(self, word: str) -> list[int]:
+        return self.first.encode(f" {word}", add_special_tokens=False).ids
+
+    def _spelled(self, word: str) -> bool:
+        a, b = [self.a_bytes[i] for i in self._first_ids(word)], [self.b_bytes[i] for i in self.second.encode(word)]
+        return b"".join(a) == b"".join(b) == f" {word}".encode()
+
+    def _align(self, words: list[str]) -> dict[str, Aligned | None]:
+        """Align different words, all at once, as if they were one text."""
+        possible = [w for w in words if SPACE not in w]
+        if not possible:
+            return dict.fromkeys(words)
+        usual, unusual = [], []
+        for w in possible:
+            (unusual if UNUSUAL.search(w) or not w or w[-1].isspace() else usual).append(w)
+        ids = self.quick.encode_ordinary(f" {' '.join(usual)}") if usual else []
+        a = np.array([*ids, *chain.from_iterable(map(self._first_ids, unusual))])
+        ordered = usual + unusual
+        second = self.second.encode(ordered, num_threads=1)
+        b, n_b = np.fromiter(chain.from_iterable(second), np.int64), np.array([*map(len, second)])
+        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        text, byte_ends = f" {' '.join(ordered)}".encode(), np.array([len(w.encode()) + 1 for w in ordered]).cumsum()
+        b_counts = n_b.cumsum()
+        spelled = b"".join([self.a_bytes[i] for i in a.tolist()]) == b"".join([self.b_bytes[i] for i in b.tolist()]) == text
+        if not spelled or (b_ends[b_counts - 1] != byte_ends).any():
+            return dict.fromkeys(words) | self._align([w for w in possible if self._spelled(w)])
+        a_counts = np.searchsorted(a_ends, byte_ends) + 1
+
+        # a token of A shares bytes with those of B from the one that holds its first byte to the one that holds its last
+        from_b, to_b = np.searchsorted(b_ends, a_ends - self.a_sizes[a], "right"), np.searchsorted(b_ends, a_ends)
+        n_links = to_b - from_b + 1
+        link_ends = n_links.cumsum()
+        link_a = np.repeat(a, n_links)
+        link_b = b[np.arange(link_ends[-1]) + np.repeat(to_b + 1 - link_ends, n_links)]
+        follows = self.same[link_a] == link_b
+        same, pairs = link_a[follows].astype(np.int32).tobytes(), (link_a * len(self.b_bytes) + link_b)[~follows].tobytes()
+
+        # groups end where tokens of both end; of each group, the ids of A go before those of B
+        a_last, b_last = b_ends[to_b] == a_ends, np.isin(b_ends, a_ends, assume_unique=True)
+        place = np.concatenate([2 * (a_last.cumsum() - a_last), 2 * (b_last.cumsum() - b_last) + 1])
+        order = place.argsort(kind="stable")
+        mark = np.where(np.diff(place[order], append=-1) == 0, 0, 1 + place[order] % 2)
+        mark[a_counts + b_counts - 1] = 3
+        groups = "".join(self.marked_ids[mark, np.concatenate([a, b])[order]].tolist()).split("\n")
+
+        n_a, n_groups = np.diff(a_counts, prepend=0), np.diff(a_last.cumsum()[a_counts - 1], prepend=0)
+        links_before = link_ends[a_counts - 1]
+        same_before = np.concatenate([[0], follows.cumsum()])[links_before]
+        same_at, pairs_at = [0, *(4 * same_before).tolist()], [0, *(8 * (links_before - same_before)).tolist()]
+        links = [same[i:j] for i, j in pairwise(same_at)], [pairs[i:j] for i, j in pairwise(pairs_at)]
+        found = dict(zip(ordered, map(Aligned, groups, n_a.tolist(), n_b.tolist(), n_groups.tolist(), *links)))
+        return found if len(found) == len(words) else dict.fromkeys(words) | found
 
 
 def aligned_texts(docs: DataFrame, aligner: Broadcast, keep: Sequence[str], text: str) -> DataFrame:
@@ -182,11 +197,15 @@ def aligned_texts(docs: DataFrame, aligner: Broadcast, keep: Sequence[str], text
         return sum(n_a), sum(n_b), sum(n_groups), digest, *links
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+        for batch in filter(len, batches):
+            bytes_before = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(len(keep))), 0).to_numpy()[:-1]])
+            starts = np.flatnonzero(np.diff(bytes_before // BYTES_AT_ONCE, prepend=-1)).tolist()
+            for start, end in pairwise([*starts, batch.num_rows]):
+                part = batch.slice(start, end - start)
                 texts = part.column(len(keep)).to_pylist()
-                found = zip(*[whole(aligner.value.of(aligner.value.words(t)) if t else []) for t in texts])
+                words = [aligner.value.words(t) if t else [] for t in texts]
+                known = iter(aligner.value.of([w for text in words for w in text]))
+                found = zip(*[whole([*islice(known, len(text))]) for text in words])
                 types = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, found, types)], schema.names)
 
@@ -198,7 +217,7 @@ def link_counts(aligned: DataFrame, aligner: Broadcast) -> DataFrame:
     says whether the pair is one that follows from the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same = np.array(aligner.value.same)
+        same = aligner.value.same
         vector = np.zeros(len(same), np.int64)
         for batch in batches:
             vector += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(same))
@@ -247,7 +266,7 @@ def align_tokenizers(
     schema = StructType(own.fields + added.fields)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same, (known, n_best, n) = np.array(aligner.value.same), links.value
+        same, (known, n_best, n) = aligner.value.same, links.value
         for batch in batches:
             rows, rest = [], []
             for regular, others in zip(*batch.columns[-2:]):

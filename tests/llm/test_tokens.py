@@ -92,6 +92,14 @@ def test_alignment_equals_all_overlaps(spark, most_frequent):
     assert none.count() == 0 and none.columns[:2] == ["doc_id", "same"]
 
 
+def test_long_words_are_not_all_remembered():
+    aligner = alignment.Aligner(default_tokenizer(), default_model_bytes())
+    words = ["ab" * 50_000 + str(i) for i in range(20)]  # made up
+    for w in words:
+        aligner.of([w])
+    assert sum(map(len, [*aligner.known, *aligner.older])) < sum(map(len, words)) * 0.7
+
+
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
