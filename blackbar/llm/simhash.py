SimHash: hash shingles without a list of their positions

Symptom: op7_simhash_near_dedup spends most of its CPU time in Python, making fingerprints.
Evidence: Over 0.51 GB of documents, making fingerprints took 88 of about 150 task seconds. A third of the function's time went into positions of words and into sums of 64-bit numbers.
Fix: Join and hash neighbouring words directly, and count bits in 16-bit numbers.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 624 -> 394 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10545 -> 1812 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 328 -> 40 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 479 -> 349 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -40,15 +41,11 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts = [0, *ends[:-shingle].tolist()] if len(words) > shingle else [0]
-    stops = (ends[shingle - 1 :] - 1).tolist() or [len(joined)]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, stops)], dtype=">u8")
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), dtype=">u8")
     half, ones = len(hashes) / 2, np.zeros(64, np.int64)
-    for i in range(0, len(hashes), 65_536):
-        ones += np.unpackbits(hashes[i : i + 65_536].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    for i in range(0, len(hashes), 65_535):  # the most that 16 bits can count
+        ones += np.unpackbits(hashes[i : i + 65_535].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(ones > half).tobytes(), "big")
 
 

@@ -111,6 +111,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicates(documents(spark, texts).limit(0)).isEmpty()
 
 
+def test_fingerprints_count_every_shingle_of_a_long_text():
+    def bits(words, shingle):
+        runs = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))]
+        hashes = np.array([xxhash.xxh64_intdigest(r, 42) for r in runs], dtype=np.uint64)
+        return sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(runs))
+
+    for words in (["same"] * 140_000, ["a", "b", "c", "d"] * 20_000, ["a", "b"], ["a"]):
+        for shingle in (1, 3, 4):
+            assert simhash.fingerprint("\n".join(words).upper(), shingle) == bits(words, shingle)
+
+
 def test_one_row_of_each_group_stays_though_ids_repeat(spark):
     rng = random.Random(9)
     a, b, c = (" ".join(rng.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(3))
