SimHash: set lone fingerprints aside before linking

Symptom: op7_simhash_near_dedup compares nearly every pair of fingerprints in a shard, though few have another one close by.
Evidence: Over 0.51 GB of documents, the linking stage took 56 task seconds for 1.8 million dealt fingerprints and gave 11,697 links.
Fix: Two close fingerprints have at least one of four pieces of their bits in common. Only those that are close to another one, or share a piece with very many, go on to be divided by vantage points and linked.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 624 -> 394 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10545 -> 1812 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 328 -> 40 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 479 -> 349 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -5,8 +5,8 @@ similar texts differ in few bits. The distinct fingerprints are dealt to shards
 vantage points: those within a radius of the point go one way, the others the other
 way. Two fingerprints within the link distance cannot lie further apart, seen from any
 point, than that distance; so a fingerprint that close to the boundary goes both ways, and
-each pair meets in some shard. Shards go on dividing in the same way until few are left to
-compare.
+each pair meets in some shard. There, fingerprints with no other one close by are set aside;
+the rest goes on dividing in the same way until few are left to compare.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SEED = 42
 SHARD_ROWS = 8_000
 SAMPLE = 20_000
 LEAF_ROWS = 1024
+MOST_STEPS = 32
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -106,6 +107,32 @@ def _deal(points: np.ndarray, rows: np.ndarray, tree: "Node | int", near: int) -
             yield from _deal(points[here], rows[here], side, near)
 
 
+def _may_link(points: np.ndarray, near: int) -> np.ndarray:
+    """Whether each of the distinct `points` may have another one within `near`.
+
+    Two that close have one of `near` + 1 pieces of their bits in common, as too few bits differ to
+    lie in all pieces. So each is compared with the next ones that have a piece in common; those of
+    a piece with more than `MOST_STEPS` others are not ruled out.
+    """
+    width = 64 // (near + 1)
+    found = np.zeros(len(points), bool)
+    for i in range(near + 1):
+        pieces = points >> np.uint64(i * width) & np.uint64((1 << width) - 1)
+        order = np.argsort(pieces)
+        pieces, at = pieces[order], np.arange(len(points))
+        for step in range(1, MOST_STEPS + 1):
+            at = at[at < len(points) - step]
+            at = at[pieces[at] == pieces[at + step]]
+            a, b = order[at], order[at + step]
+            if step < MOST_STEPS:
+                close = np.bitwise_count(points[a] ^ points[b]) <= near
+                a, b = a[close], b[close]
+            found[a] = found[b] = True
+            if not len(at):
+                break
+    return found
+
+
 def linked(points: np.ndarray, near: int) -> np.ndarray:
     """For each of the distinct `points`, the lowest index that it reaches by links within them."""
     parent = list(range(len(points)))
@@ -115,7 +142,7 @@ def linked(points: np.ndarray, near: int) -> np.ndarray:
             parent[i] = i = parent[parent[i]]
         return i
 
-    todo = [np.arange(len(points))]
+    todo = [np.flatnonzero(_may_link(points, near))]
     while todo:
         rows = todo.pop()
         division = _division(points[rows], near) if len(rows) > LEAF_ROWS else None

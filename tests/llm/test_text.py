@@ -130,6 +130,20 @@ def test_one_row_of_each_group_stays_though_ids_repeat(spark):
     assert sorted(map(tuple, found), key=str) == sorted([(1, a), (2, b), (3, c), (None, a)], key=str)
 
 
+def test_lone_fingerprints_are_set_aside_before_linking():
+    rng = np.random.default_rng(6)
+    lone = rng.integers(0, 1 << 63, 2000, dtype=np.uint64)
+    alike = np.uint64(1 << 62) + rng.integers(0, 1 << 16, 300, dtype=np.uint64)  # differ in the last 16 bits only
+    points = np.unique(np.concatenate([lone, lone[:100] ^ np.uint64(1 << 50 | 1 << 20 | 1), alike]))
+    for near in (0, 1, 3, 6):
+        close = (np.bitwise_count(points[:, None] ^ points[None, :]) <= near).sum(axis=1) > 1
+        found = simhash._may_link(points, near)
+        assert found[close].all()
+        if near <= 3:  # longer pieces, which only the crowd has in common with many
+            crowded = points >> np.uint64(16) == np.uint64(1 << 46)
+            assert (found == close)[~crowded].all()
+
+
 def test_trees_find_all_links():
     rng = np.random.default_rng(5)
     points = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
