SimHash: deal each batch of fingerprints to shards as one table

Symptom: op7_simhash_near_dedup spends seconds on dealing a few MB of fingerprints to shards.
Evidence: Over 0.51 GB of documents, the dealing stage took 5 task seconds for 235,850 fingerprints. It made a small table for every shard of every batch.
Fix: Build one table per batch, with the shard of each row in a column.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 624 -> 394 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10545 -> 1812 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 328 -> 40 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 479 -> 349 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -180,8 +180,10 @@ def _links(fingerprints: DataFrame, near: int) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             own = rows["bits"].to_numpy(np.int64).view(np.uint64)
-            for shard, at in _deal(own, np.arange(len(own)), shared.value, near):
-                yield rows.iloc[at].assign(shard=shard)
+            dealt = list(_deal(own, np.arange(len(own)), shared.value, near))
+            if dealt:
+                shards, parts = zip(*dealt)
+                yield rows.iloc[np.concatenate(parts)].assign(shard=np.repeat(shards, [len(at) for at in parts]))
 
     def connect(rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.sort(rows["bits"].to_numpy(np.int64))

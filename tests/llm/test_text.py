@@ -130,6 +130,19 @@ def test_one_row_of_each_group_stays_though_ids_repeat(spark):
     assert sorted(map(tuple, found), key=str) == sorted([(1, a), (2, b), (3, c), (None, a)], key=str)
 
 
+def test_fingerprints_dealt_to_many_shards_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 300)
+    rng = np.random.default_rng(7)
+    points = rng.integers(0, 1 << 63, 2000, dtype=np.uint64)
+    points = np.unique(np.concatenate([points, points[:500] ^ np.uint64(1 << 40 | 1), points[:200] ^ np.uint64(1 << 9)]))
+    rows = spark.createDataFrame([(int(p),) for p in points], "bits long")
+    links = simhash._links(rows, 3)
+    assert links.selectExpr("a > b AND bit_count(a ^ b) <= 6 AS right").distinct().collect() == [(True,)]
+    first = simhash.linked(points, 3)
+    want = {(int(p), int(points[f])) for p, f in zip(points, first) if points[f] != p}
+    assert set(map(tuple, simhash.smallest_reachable(links).collect())) == want
+
+
 def test_lone_fingerprints_are_set_aside_before_linking():
     rng = np.random.default_rng(6)
     lone = rng.integers(0, 1 << 63, 2000, dtype=np.uint64)
