SimHash: take shingle hashes as bytes instead of integers

Symptom: op7_simhash_near_dedup spends most of its CPU time in Python, hashing shingles.
Evidence: Over 0.51 GB of documents, making fingerprints took 64 of about 72 task seconds. Each hash became a Python integer, only to be turned back into the bytes whose bits are counted.
Fix: Ask the hash library for the bytes themselves.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 624 -> 394 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10545 -> 1812 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 328 -> 40 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 479 -> 349 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -43,7 +43,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     if not words:
         return 0
     shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), dtype=">u8")
+    hashes = np.fromiter(map(xxhash.xxh64_digest, shingles, repeat(SEED)), dtype="S8")
     half, ones = len(hashes) / 2, np.zeros(64, np.int64)
     for i in range(0, len(hashes), 65_535):  # the most that 16 bits can count
         ones += np.unpackbits(hashes[i : i + 65_535].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)

@@ -122,6 +122,14 @@ def test_fingerprints_count_every_shingle_of_a_long_text():
             assert simhash.fingerprint("\n".join(words).upper(), shingle) == bits(words, shingle)
 
 
+def test_fingerprint_of_one_word_is_its_hash():
+    words = [f"w{i}" for i in range(2000)]
+    hashes = [xxhash.xxh64_intdigest(w, 42) for w in words]
+    assert any(h % 256 == 0 for h in hashes) and any(h < 1 << 56 for h in hashes)  # zero bytes at either end count too
+    assert [simhash.fingerprint(w) for w in words] == hashes
+    assert [simhash.fingerprint(t) for t in (None, "", " \n\t")] == [0, 0, 0]
+
+
 def test_one_row_of_each_group_stays_though_ids_repeat(spark):
     rng = random.Random(9)
     a, b, c = (" ".join(rng.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(3))
